@@ -128,9 +128,13 @@ def day_start(d: Column | str) -> Column:
 
 
 def percent(part: Column | str, whole: Column | str, default: float | None = None) -> Column:
-    """100 × part / whole as a double; ``default`` (null unless given) when
-    the whole is 0 or null."""
-    ratio = F.try_divide(F.lit(100.0) * _col(part).cast("double"), _col(whole).cast("double"))
+    """100 × (part / whole) as a double; ``default`` (null unless given) when
+    the whole is 0 or null.
+
+    The ratio is taken first, so equal parts and wholes give exactly 100.0
+    and equal ratios tie exactly when ranked.
+    """
+    ratio = F.lit(100.0) * F.try_divide(_col(part).cast("double"), _col(whole).cast("double"))
     if default is None:
         return ratio
     return F.coalesce(ratio, F.lit(float(default)))

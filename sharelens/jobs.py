@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.operators.checkpoints import scratch_dir
 from sharelens.plans import analytics, gold, history, layers, quality, reports
-from sharelens.plans.star import Star, fact_sales as keyed_fact, typed_sale_lines
+from sharelens.plans.star import Star, fact_sales as keyed_fact
+from sharelens.plans.star import typed_sale_lines as type_lines
 from sharelens.sources import landed_csv, read_table
 
 RAW_PROFILED = ("branches", "products", "sale_records")
@@ -44,8 +45,8 @@ def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 # Typed lines and star schema -------------------------------------------------
 
 
-def typed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_sale_lines(_sales(spark, folder))
+def typed_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return type_lines(_sales(spark, folder))
 
 
 def dim_territory(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,7 +260,7 @@ def file_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_arrivals_report(typed_sale_lines(_sales(spark, folder)))
+    return quality.late_arrivals_report(type_lines(_sales(spark, folder)))
 
 
 # Product history -----------------------------------------------------------------------

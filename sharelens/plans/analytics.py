@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharelens.functions import month_start, percent
-from sharelens.plans.gold import _total, segment_revenue, split_sums, product_share
+from sharelens.plans.gold import _total, add_totals, product_share, segment_revenue, split_sums
 from sharelens.settings import TOTAL_TYPE
 
 
@@ -158,7 +158,7 @@ def territory_growth_potential(fact: DataFrame, territories: DataFrame) -> DataF
     """
     sums = fact.groupBy("territory_key").agg(*split_sums())
     labelled = sums.join(territories.select("territory_key", "territory"), "territory_key", "left").withColumn(
-        "competitor_revenue", (F.col("chain_revenue") + F.col("other_revenue")).cast(TOTAL_TYPE)
+        "competitor_revenue", add_totals("chain_revenue", "other_revenue")
     )
     order = Window.orderBy(F.desc("competitor_revenue"), F.asc("territory"), F.asc("territory_key"))
     return labelled.select(

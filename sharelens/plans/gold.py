@@ -28,6 +28,20 @@ def _total(c: Column | str) -> Column:
     return F.sum(c).cast(TOTAL_TYPE)
 
 
+def add_totals(*parts: Column | str) -> Column:
+    """Exact sum of revenue totals.
+
+    Spark widens ``decimal(38,9) + decimal(38,9)`` by dropping a decimal, so
+    the parts are narrowed to 37 digits (still far above any real total)
+    before adding.
+    """
+    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
+    out = cols[0].cast("decimal(37,9)")
+    for c in cols[1:]:
+        out = (out + c.cast("decimal(37,9)")).cast("decimal(37,9)")
+    return out.cast(TOTAL_TYPE)
+
+
 def split_sums() -> list[Column]:
     """focal, chain, other and market revenue sums of the rows in a group."""
     return [
@@ -146,7 +160,7 @@ def market_summary(fact: DataFrame) -> DataFrame:
         F.max("focal_share_pct").alias("max_share_pct"),
         F.min("focal_share_pct").alias("min_share_pct"),
         _total("focal_revenue").alias("focal_revenue"),
-        (_total("chain_revenue") + _total("other_revenue")).cast(TOTAL_TYPE).alias("competitor_revenue"),
+        add_totals(_total("chain_revenue"), _total("other_revenue")).alias("competitor_revenue"),
     ).where(n > 0)
     target = F.floor((n + 1) / 2)
     median = (

@@ -1,0 +1,18 @@
+"""Every table with reference SQL equals what the SQL states, on clean and odd tables."""
+
+import pytest
+
+from sharelens import jobs
+from sharelens.plans.sql import available, reference_sql
+
+from sqlcheck import assert_same_rows, duck
+
+NAMES = available()
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_dir, name, scale):
+    folder = f"{data_dir}/{scale}"
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, duck(folder), reference_sql(name), name)
