@@ -10,7 +10,8 @@ and the numbered rows come from the same materialization.
 
 ``bounded=True`` takes the single-task window instead; use it only for tables
 whose size is bounded by the domain (territory labels, the product
-catalogue), where it saves a job.
+catalogue), where it saves a job. ``bounded=None`` counts the rows first and
+takes the window only when there are at most ``SINGLE_TASK_ROWS``.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from sharelens.operators.checkpoints import reliable_checkpoint
 
+# Most rows one task numbers with a plain ordered window.
+SINGLE_TASK_ROWS = 2_000_000
+
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -31,7 +35,7 @@ def sequence_key(
     order: Sequence[Column],
     key: str,
     *,
-    bounded: bool = False,
+    bounded: bool | None = False,
     partitions: int | None = None,
 ) -> DataFrame:
     """``df`` with a long column ``key`` numbering its rows 1..N by ``order``.
@@ -40,6 +44,8 @@ def sequence_key(
     The key column comes first.
     """
     columns = df.columns
+    if bounded is None:
+        bounded = df.count() <= SINGLE_TASK_ROWS
     if bounded:
         numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
         return df.select(numbered.alias(key), *columns)

@@ -82,7 +82,8 @@ def dim_store(stores: DataFrame, territories: DataFrame, run_ts: Column | None =
     Rows with a null raw id or territory are ignored. Per store the smallest
     non-empty trimmed territory, region and cluster are taken, so padded and
     repeated rows merge repeatably. Stores whose territory is not in the
-    territory dimension drop out. Keys follow (territory key, store id).
+    territory dimension drop out. Keys follow (territory key, store id); the
+    store file grows with the business, so a large one gets ranged keys.
     """
     merged = (
         stores.where(F.col("store_id").isNotNull() & F.col("territory").isNotNull())
@@ -90,7 +91,7 @@ def dim_store(stores: DataFrame, territories: DataFrame, run_ts: Column | None =
         .agg(_first_non_empty("territory"), _first_non_empty("region"), _first_non_empty("store_cluster"))
     )
     located = merged.join(territories.select("territory", "territory_key"), "territory")
-    keyed = sequence_key(located, [F.col("territory_key"), F.col("store_id")], "store_key")
+    keyed = sequence_key(located, [F.col("territory_key"), F.col("store_id")], "store_key", bounded=None)
     return keyed.select(
         "store_key",
         "store_id",

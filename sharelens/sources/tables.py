@@ -22,9 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = ("branches", "products", "product_updates", "sale_records", "landing_lines")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet data set ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, min_splits: int | None = None) -> DataFrame:
+    """The Parquet data set ``<folder>/<name>.parquet``.
+
+    Parquet splits by row group, so a table stored as few large row groups
+    is scanned by few tasks while the cleaning rules (regular expressions,
+    casts) are CPU-bound per row. When the scan has fewer splits than
+    ``min_splits`` (the session's default parallelism unless given), its
+    rows are spread round-robin over that many partitions; Catalyst still
+    prunes columns and pushes filters below the spread. Large inputs made
+    of many files or row groups are read as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df, min_splits)
+
+
+def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer than ``min_splits`` partitions."""
+    want = min_splits or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 @dataclass(frozen=True)
