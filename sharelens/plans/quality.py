@@ -8,6 +8,7 @@ conflicting master data, per-file delivery statistics and data freshness.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -305,7 +306,8 @@ def revenue_anomaly_flags(sales: DataFrame) -> DataFrame:
     valid = sales.where(is_exact_amount("quantity") & is_exact_amount("unit_price") & is_exact_amount("revenue"))
     typed = typed_sale_lines(valid)
     gap = F.abs(F.col("revenue") - F.col("line_amount"))
-    flagged = typed.where((gap > F.lit(0.01)) & (gap > F.lit(0.01) * F.abs(F.col("line_amount"))))
+    cent = F.lit(Decimal("0.01"))
+    flagged = typed.where((gap > cent) & (gap > cent * F.abs(F.col("line_amount"))))
     return flagged.select(
         "file_name",
         "line_no",
