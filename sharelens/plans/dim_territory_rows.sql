@@ -1,0 +1,2 @@
+WITH {{star}}
+SELECT territory_key, territory FROM dim_territory

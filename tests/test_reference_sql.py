@@ -1,4 +1,8 @@
-"""Every table with reference SQL equals what the SQL states, on clean and odd tables."""
+"""Every table with reference SQL equals what the SQL states, on clean and odd tables.
+
+Reference SQL named ``<table>_rows`` states a table without its run
+timestamp columns, which no SQL can know in advance.
+"""
 
 import pytest
 
@@ -7,12 +11,23 @@ from sharelens.plans.sql import available, reference_sql
 
 from sqlcheck import assert_same_rows, duck
 
+RUN_TIME_COLUMNS = ("loaded_at", "valid_from")
+JOB_FOR = {"fact_rows_with_source": "incremental_file_load"}
 NAMES = available()
 
 
+def job_result(spark, name, folder):
+    if name in JOB_FOR:
+        return getattr(jobs, JOB_FOR[name])(spark, folder)
+    if not hasattr(jobs, name) and name.endswith("_rows"):
+        df = getattr(jobs, name[: -len("_rows")])(spark, folder)
+        return df.drop(*[c for c in RUN_TIME_COLUMNS if c in df.columns])
+    return getattr(jobs, name)(spark, folder)
+
+
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
-    df = getattr(jobs, name)(spark, folder)
+    df = job_result(spark, name, folder)
     assert_same_rows(df, duck(folder), reference_sql(name), name)
