@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("branches", "products", "product_updates", "sale_records", "landing_lines")
 
@@ -29,19 +30,20 @@ def read_table(spark: SparkSession, folder: str, name: str, min_splits: int | No
     is scanned by few tasks while the cleaning rules (regular expressions,
     casts) are CPU-bound per row. When the scan has fewer splits than
     ``min_splits`` (the session's default parallelism unless given), its
-    rows are spread round-robin over that many partitions; Catalyst still
-    prunes columns and pushes filters below the spread. Large inputs made
-    of many files or row groups are read as they are.
+    rows are spread over that many partitions by a seeded random key (no
+    sort, unlike round-robin); Catalyst still prunes columns below the
+    spread. Large inputs made of many files or row groups are read as they
+    are.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return spread(df, min_splits)
 
 
 def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
-    """``df`` repartitioned round-robin when it has fewer than ``min_splits`` partitions."""
+    """``df`` spread evenly over ``min_splits`` partitions when it has fewer."""
     want = min_splits or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+        return df.repartition(want, (F.rand(29) * want).cast("int"))
     return df
 
 
