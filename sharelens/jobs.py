@@ -70,8 +70,8 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_share_detail(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
-    keyed = keyed_fact(s.fact, s.loaded_at, extra=("segment",))
-    return gold.sales_share_detail(keyed, s.territories, s.products, s.fact)
+    keyed = keyed_fact(s.fact, s.loaded_at, extra=("segment", "product_name"))
+    return gold.sales_share_detail(keyed, s.territories, s.products, keyed)
 
 
 def market_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Gap-free surrogate keys 1..N in a global order.
 
 A window with ``ORDER BY`` and no ``PARTITION BY`` sends every row to one
-task. ``sequence_key`` instead range-partitions the rows by the order (with a
-random tiebreak, so that a hot key or a large group of identical rows is
-split over several ranges), numbers rows inside each range with
-``monotonically_increasing_id`` after a local sort, and adds the row count of
-all earlier ranges. The ranged rows are checkpointed first so that the counts
-and the numbered rows come from the same materialization.
+task. ``sequence_key`` instead range-partitions the rows by the order (with
+a seeded random tiebreak, so that a hot key or a large group of identical
+rows is split over several ranges), numbers rows inside each range by
+position after a local sort, and adds the row count of all earlier ranges.
+Range bounds come from a sample whose seed changes with every evaluation
+of the plan, so the numbered ranges are written once with a reliable
+checkpoint; the counts and the keys both read that copy, and a lost task
+rereads it instead of recomputing different ranges.
 
 ``bounded=True`` takes the single-task window instead; use it only for tables
 whose size is bounded by the domain (territory labels, the product
-catalogue), where it saves a job. ``bounded=None`` counts the rows first and
-takes the window only when there are at most ``SINGLE_TASK_ROWS``.
+catalogue), where it saves a job. ``bounded=None`` checkpoints the input,
+counts it and takes the window when there are at most ``SINGLE_TASK_ROWS``.
 """
 
 from __future__ import annotations
@@ -44,14 +46,17 @@ def sequence_key(
     The key column comes first.
     """
     columns = df.columns
-    if bounded is None:
-        bounded = df.count() <= SINGLE_TASK_ROWS
-    if bounded:
+    if bounded is True:
         numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
         return df.select(numbered.alias(key), *columns)
 
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if bounded is None:
+        df = reliable_checkpoint(df)
+        if df.count() <= SINGLE_TASK_ROWS:
+            numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
+            return df.select(numbered.alias(key), *columns)
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiebreak = "__tiebreak"
     position = "__position"
     ranged = (

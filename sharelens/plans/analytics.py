@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharelens.functions import month_start, percent
+from sharelens.operators.keys import sequence_key
 from sharelens.plans.gold import _total, add_totals, product_share, segment_revenue, split_sums
 from sharelens.settings import TOTAL_TYPE
 
@@ -213,23 +214,35 @@ def daily_market_revenue(fact: DataFrame) -> DataFrame:
 def store_share_ranking(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store: market revenue, focal share, share of its territory and rank there.
 
-    The window partitions one row per store by territory.
+    Stores grow with the business and one territory may hold many of them,
+    so no window runs per territory: stores get one ordered key by
+    (territory, revenue descending, store id), and a store's rank is its key
+    minus the first key of its territory. Territory totals and first keys
+    come from small per-territory aggregates.
     """
     sums = fact.groupBy("store_key").agg(
         _total("revenue").alias("market_revenue"), _total(segment_revenue("focal")).alias("focal_revenue")
     )
     labelled = sums.join(stores.select("store_key", "store_id", "territory_key"), "store_key")
-    territory = Window.partitionBy("territory_key")
-    ranked = Window.partitionBy("territory_key").orderBy(F.desc("market_revenue"), F.asc("store_id"))
-    return labelled.select(
+    ordered = sequence_key(
+        labelled,
+        [F.col("territory_key").asc_nulls_first(), F.col("market_revenue").desc(), F.col("store_id")],
+        "__order",
+        bounded=None,
+    )
+    per_territory = ordered.groupBy("territory_key").agg(
+        F.sum("market_revenue").alias("__territory_revenue"), F.min("__order").alias("__first")
+    )
+    ranked = ordered.join(per_territory, "territory_key")
+    return ranked.select(
         "store_key",
         "store_id",
         "territory_key",
         "market_revenue",
         "focal_revenue",
         percent("focal_revenue", "market_revenue").alias("focal_share_pct"),
-        percent("market_revenue", F.sum("market_revenue").over(territory)).alias("territory_pct"),
-        F.row_number().over(ranked).alias("rank_in_territory"),
+        percent("market_revenue", "__territory_revenue").alias("territory_pct"),
+        (F.col("__order") - F.col("__first") + 1).cast("int").alias("rank_in_territory"),
     )
 
 

@@ -70,7 +70,8 @@ def sales_share_detail(fact_sales: DataFrame, territories: DataFrame, products:
     """One row per keyed fact row with labels, revenue split and product share.
 
     ``fact_sales`` is the keyed fact (with a ``segment`` column), ``fact``
-    the unkeyed fact rows that give each product's share.
+    the fact rows that give each product's share; passing the keyed fact
+    again reads its checkpoint instead of parsing the sale lines twice.
     """
     shares = product_share(fact).select("product_id", "focal_share_pct")
     labels = territories.select("territory_key", "territory")

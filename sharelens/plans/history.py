@@ -7,17 +7,25 @@ upsert equal to the current content does nothing; a delete closes the
 current version. Because an upsert always leaves its own content current,
 "does this event open a version" only depends on the event before it, so
 the replay is a ``lag`` and a ``lead`` over the product's events instead of
-a sequential loop.
+a sequential loop. Both are taken per (product, day) with the neighbours
+across days looked up from one row per (product, day), so a product with a
+very long feed is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.functions import clean_text, day_start, month_start
+from sharelens.operators.sequence import bucketed_row_number, with_neighbour
 from sharelens.settings import TOTAL_TYPE
 
+def _day(ts: str):
+    """Whole days since 1970 of an instant (UTC); null stays null."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000))
+
+
 HISTORY_COLUMNS = ("product_id", "version", "category", "product_name", "valid_from", "valid_to", "is_current")
 
 
@@ -54,22 +62,27 @@ def product_history(products: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("changed_at").cast("timestamp").alias("changed_at"),
         F.col("update_id").cast("long").alias("update_id"),
     ).where(F.col("kind").isin("upsert", "delete"))
-    events = start.unionByName(feed)
+    events = start.unionByName(feed).withColumn("__day", _day("changed_at"))
+    order = ["changed_at", "update_id"]
 
-    by_time = Window.partitionBy("product_id").orderBy(
-        F.col("changed_at").asc_nulls_first(), F.col("update_id").asc_nulls_first()
+    with_prev = with_neighbour(
+        events, ["product_id"], order, "__day", ["kind", "category", "product_name"], "prev_"
+    )
+    same_content = F.col("prev_category").eqNullSafe(F.col("category")) & F.col("prev_product_name").eqNullSafe(
+        F.col("product_name")
     )
-    prev_kind = F.lag("kind").over(by_time)
-    same_content = F.lag("category").over(by_time).eqNullSafe(F.col("category")) & F.lag("product_name").over(
-        by_time
-    ).eqNullSafe(F.col("product_name"))
-    opens = (F.col("kind") == "upsert") & (prev_kind.isNull() | (prev_kind == "delete") | ~same_content)
-    boundaries = events.withColumn("opens", opens).where(F.col("opens") | (F.col("kind") == "delete"))
-
-    closes_at = F.lead("changed_at").over(by_time)
+    opens = (F.col("kind") == "upsert") & (
+        F.col("prev_kind").isNull() | (F.col("prev_kind") == "delete") | ~same_content
+    )
+    boundaries = (
+        with_prev.withColumn("opens", opens)
+        .where(F.col("opens") | (F.col("kind") == "delete"))
+        .drop("prev_kind", "prev_category", "prev_product_name")
+    )
+    with_next = with_neighbour(boundaries, ["product_id"], order, "__day", ["changed_at"], "next_", "next")
     versions = (
-        boundaries.withColumn("valid_to", closes_at)
-        .where(F.col("opens"))
+        with_next.where(F.col("opens"))
+        .withColumn("valid_to", F.col("next_changed_at"))
         .where(F.coalesce(F.col("changed_at") != F.col("valid_to"), F.lit(True)))
         .select(
             "product_id",
@@ -78,14 +91,13 @@ def product_history(products: DataFrame, updates: DataFrame) -> DataFrame:
             F.col("changed_at").alias("valid_from"),
             "valid_to",
             "update_id",
+            "__day",
         )
     )
-    numbered = Window.partitionBy("product_id").orderBy(
-        F.col("valid_from").asc_nulls_first(), F.col("update_id").asc_nulls_first()
-    )
-    return versions.select(
+    numbered = bucketed_row_number(versions, ["product_id"], ["valid_from", "update_id"], "__day", "version")
+    return numbered.select(
         "product_id",
-        F.row_number().over(numbered).alias("version"),
+        "version",
         "category",
         "product_name",
         "valid_from",

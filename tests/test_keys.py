@@ -29,3 +29,32 @@ def test_keys_repeat_on_rerun(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "a int")
     assert sequence_key(df, [F.col("a")], "key").count() == 0
+
+
+def test_store_ranking_ranks_within_territory_on_both_key_paths(spark, monkeypatch):
+    from sharelens.operators import keys
+    from sharelens.plans import analytics
+
+    fact = spark.createDataFrame(
+        [(1, "s", 1, "10"), (1, "s", 2, "30"), (2, "s", 1, "20"), (3, "s", 2, "30"), (4, "s", 2, "5")],
+        "store_key long, segment string, territory_key long, revenue string",
+    ).selectExpr("store_key", "segment", "cast(revenue as decimal(23,9)) as revenue")
+    stores = spark.createDataFrame(
+        [(1, "F1", 1), (2, "F2", 1), (3, "F3", 2), (4, "F4", 2)], "store_key long, store_id string, territory_key long"
+    )
+    expected = {1: 1, 2: 2, 3: 1, 4: 2}
+    got = {r.store_key: r.rank_in_territory for r in analytics.store_share_ranking(fact, stores).collect()}
+    assert got == expected
+    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
+    got = {r.store_key: r.rank_in_territory for r in analytics.store_share_ranking(fact, stores).collect()}
+    assert got == expected
+
+
+def test_ranged_keys_match_a_plain_window_when_bounds_are_sampled(spark):
+    # Enough rows that range bounds come from a sample rather than from every row.
+    df = spark.range(60000).select(
+        (F.col("id") % 1777).alias("a"), (F.col("id") * 7919 % 60000).alias("b")
+    ).repartition(6)
+    ranged = sequence_key(df, [F.col("a"), F.col("b")], "key", partitions=7)
+    window = sequence_key(df, [F.col("a"), F.col("b")], "key", bounded=True)
+    assert ranged.exceptAll(window).count() == 0 and window.exceptAll(ranged).count() == 0
