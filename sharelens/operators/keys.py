@@ -12,8 +12,9 @@ rereads it instead of recomputing different ranges.
 
 ``bounded=True`` takes the single-task window instead; use it only for tables
 whose size is bounded by the domain (territory labels, the product
-catalogue), where it saves a job. ``bounded=None`` checkpoints the input,
-counts it and takes the window when there are at most ``SINGLE_TASK_ROWS``.
+catalogue), where it saves a job. ``bounded=None`` counts the input and
+takes the window when there are at most ``SINGLE_TASK_ROWS``; checkpoint an
+input that is costly to compute before passing it, since it is read twice.
 """
 
 from __future__ import annotations
@@ -51,7 +52,6 @@ def sequence_key(
         return df.select(numbered.alias(key), *columns)
 
     if bounded is None:
-        df = reliable_checkpoint(df)
         if df.count() <= SINGLE_TASK_ROWS:
             numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
             return df.select(numbered.alias(key), *columns)

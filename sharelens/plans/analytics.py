@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharelens.functions import month_start, percent
+from sharelens.operators.checkpoints import reliable_checkpoint
 from sharelens.operators.keys import sequence_key
 from sharelens.plans.gold import _total, add_totals, product_share, segment_revenue, split_sums
 from sharelens.settings import TOTAL_TYPE
@@ -223,7 +224,7 @@ def store_share_ranking(fact: DataFrame, stores: DataFrame) -> DataFrame:
     sums = fact.groupBy("store_key").agg(
         _total("revenue").alias("market_revenue"), _total(segment_revenue("focal")).alias("focal_revenue")
     )
-    labelled = sums.join(stores.select("store_key", "store_id", "territory_key"), "store_key")
+    labelled = reliable_checkpoint(sums.join(stores.select("store_key", "store_id", "territory_key"), "store_key"))
     ordered = sequence_key(
         labelled,
         [F.col("territory_key").asc_nulls_first(), F.col("market_revenue").desc(), F.col("store_id")],

@@ -21,14 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RAW_TABLES = ("branches", "products", "product_updates", "sale_records", "landing_lines")
+# Tables with one row per delivered line or change, which grow with the data
+# and carry the CPU-heavy parsing; the master files stay small.
+LINE_TABLES = ("sale_records", "landing_lines", "product_updates")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, min_splits: int | None = None) -> DataFrame:
     """The Parquet data set ``<folder>/<name>.parquet``.
 
-    Parquet splits by row group, so a table stored as few large row groups
-    is scanned by few tasks while the cleaning rules (regular expressions,
-    casts) are CPU-bound per row. When the scan has fewer splits than
+    Parquet splits by row group, so a line table stored as few large row
+    groups is scanned by few tasks while the cleaning rules (regular
+    expressions, casts) are CPU-bound per row. When a line table's scan
+    (see ``LINE_TABLES``) has fewer splits than
     ``min_splits`` (the session's default parallelism unless given), its
     rows are spread over that many partitions by a seeded random key (no
     sort, unlike round-robin); Catalyst still prunes columns below the
@@ -36,13 +40,17 @@ def read_table(spark: SparkSession, folder: str, name: str, min_splits: int | No
     are.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df, min_splits)
+    return spread(df, min_splits) if name in LINE_TABLES else df
 
 
 def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
     """``df`` spread evenly over ``min_splits`` partitions when it has fewer."""
-    want = min_splits or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    try:
+        want = min_splits or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits < want:
         return df.repartition(want, (F.rand(29) * want).cast("int"))
     return df
 
