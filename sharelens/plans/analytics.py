@@ -101,8 +101,10 @@ def price_gap(fact: DataFrame) -> DataFrame:
     """
     per_product = _positive_lines(fact).groupBy("product_id").agg(*_side_sums())
     sums = ["focal_amount", "focal_quantity", "focal_lines", "competitor_amount", "competitor_quantity", "competitor_lines"]
-    market = per_product.agg(*[F.sum(c).alias(c) for c in sums]).select(
-        F.lit(None).cast("string").alias("product_id"), *sums
+    market = (
+        per_product.agg(*[F.sum(c).alias(c) for c in sums])
+        .where(F.col("focal_lines").isNotNull())
+        .select(F.lit(None).cast("string").alias("product_id"), *sums)
     )
     both = per_product.unionByName(market)
     priced = _with_gap(both.select(*_gap_columns(["product_id"]), "focal_lines", "competitor_lines"))
