@@ -207,9 +207,9 @@ def merge_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{scratch_dir(spark, 'merge_sale_lines')}/sale_lines"
     deliveries = _sales(spark, folder)
     merged = quality.merge_sale_lines(quality.empty_sale_lines(spark), deliveries)
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.mode("errorifexists").parquet(target)
     rerun = quality.merge_sale_lines(spark.read.parquet(target), deliveries)
-    rerun.write.mode("overwrite").parquet(f"{target}_rerun")
+    rerun.write.mode("errorifexists").parquet(f"{target}_rerun")
     return spark.read.parquet(f"{target}_rerun")
 
 
@@ -273,7 +273,7 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 def product_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Build the product history, write it, and return the written table."""
     path = f"{scratch_dir(spark, 'product_history')}/product_history"
-    _history(spark, folder).write.mode("overwrite").parquet(path)
+    _history(spark, folder).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,17 +1,19 @@
 """The layered batch build: raw files to staging, star schema and dashboard tables.
 
 Tables are Parquet folders under one root: ``<root>/<layer>/<table>``. Each
-build replaces its tables (overwrite mode) and reports the rows written,
-counted by ``DataFrame.observe`` during the write rather than by a second
-read. Every layer reads the previous layer from disk, so a failed layer can
-be rerun alone and no plan grows across layers.
+build writes its tables into new ``run_id=<id>`` folders and readers take a
+table's newest run, so a rerun replaces every table for its readers without
+deleting anything, and a build stopped halfway leaves the previous tables
+readable. Rows written are counted by ``DataFrame.observe`` during the write
+rather than by a second read. Every layer reads the previous layer from
+disk, so a failed layer can be rerun alone and no plan grows across layers.
 """
 
 from __future__ import annotations
 
 import logging
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,23 +59,38 @@ def with_clean_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def new_run_id() -> str:
+    """A run id that sorts by start time (UTC) and never reads as a number."""
+    return "r" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the layers live: ``<root>/<layer>/<table>`` Parquet folders."""
+    """Where the layers live: ``<root>/<layer>/<table>/run_id=<id>`` Parquet folders."""
 
     root: str
+    run_id: str = field(default_factory=new_run_id)
+
+    def next_run(self) -> "Warehouse":
+        """The same warehouse with a new run id, for a new build."""
+        return Warehouse(self.root)
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(layer, table))
+        """The newest run of a table."""
+        runs = spark.read.parquet(self.path(layer, table))
+        latest = runs.select(F.max("run_id")).first()[0]
+        return runs.where(F.col("run_id") == latest).drop("run_id")
 
     def write(self, df: DataFrame, layer: str, table: str, extra: dict | None = None) -> dict:
-        """Replace a table; returns the observed row count (and any ``extra`` metrics)."""
-        obs = Observation(f"{layer}.{table}")
+        """Write a table as this run's version; returns the observed row count
+        (and any ``extra`` metrics). An existing folder is never overwritten."""
+        obs = Observation(f"{layer}.{table}.{self.run_id}")
         metrics = [F.count(F.lit(1)).alias("rows")] + [expr.alias(name) for name, expr in (extra or {}).items()]
-        df.observe(obs, *metrics).write.mode("overwrite").parquet(self.path(layer, table))
+        target = f"{self.path(layer, table)}/run_id={self.run_id}"
+        df.observe(obs, *metrics).write.mode("errorifexists").parquet(target)
         return obs.get
 
 
@@ -91,6 +108,7 @@ def load_staging(stores: DataFrame, products: DataFrame, sales: DataFrame, wareh
     Returns (table_name, rows_written, lost_revenue_values).
     """
     spark = sales.sparkSession
+    warehouse = warehouse.next_run()
     staged_sales = with_clean_headers(sales)
     coerced = (
         staged_sales.withColumn("revenue_text", F.col("revenue"))
@@ -134,6 +152,7 @@ def build_silver(
     written dimensions. One run timestamp is shared by all four tables.
     """
     spark = sales.sparkSession
+    warehouse = warehouse.next_run()
     star = Star(stores, products, sales, labels, run_ts or datetime.now(timezone.utc))
     counts = {}
     for table, attr in (("dim_territory", "territories"), ("dim_store", "stores"), ("dim_product", "products")):
@@ -157,6 +176,7 @@ def build_gold(spark: SparkSession, warehouse: Warehouse, labels: Labels = Label
     The detail is written first; the summaries read the fact, whose per-row
     revenue split is the same as the detail's.
     """
+    warehouse = warehouse.next_run()
     fact = silver_fact_rows(spark, warehouse, labels)
     territories = warehouse.read(spark, "silver", "dim_territory")
     products = warehouse.read(spark, "silver", "dim_product")
@@ -257,9 +277,9 @@ def incremental_file_load(star: Star, root: str, max_files: int | None = None) -
         files = files.orderBy("file_name").limit(max_files)
     files = reliable_checkpoint(files)
     if not files.isEmpty():
-        run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        run_id = new_run_id()
         lines = star.raw_sales.join(files, "file_name", "left_semi")
-        fact_append_rows(star, lines).write.mode("overwrite").parquet(f"{fact_path}/run_id={run_id}")
+        fact_append_rows(star, lines).write.mode("errorifexists").parquet(f"{fact_path}/run_id={run_id}")
         files.select("file_name", F.lit(run_id).alias("run_id")).write.mode("append").parquet(log_path)
     return committed_rows(spark, root)
 

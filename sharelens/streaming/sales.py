@@ -79,14 +79,23 @@ def start_monthly_share(
 ) -> StreamingQuery:
     """Keep the monthly share table at ``table`` current while lines stream in.
 
-    Each micro-batch rewrites the whole (small) series from the aggregation
-    state, so the table always equals the series over all lines so far.
+    Each micro-batch writes the whole (small) series from the aggregation
+    state as ``<table>/batch_id=<n>``; ``read_series`` returns the newest
+    batch, which always equals the series over all lines so far. A replayed
+    batch rewrites only its own folder.
     """
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        series_from_state(batch).write.mode("overwrite").parquet(table)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        series_from_state(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
     writer = monthly_state(lines, star).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_series(spark: SparkSession, table: str) -> DataFrame:
+    """The newest monthly series written by ``start_monthly_share``."""
+    batches = spark.read.parquet(table)
+    latest = batches.select(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id") == latest).drop("batch_id")
