@@ -368,14 +368,20 @@ def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     return layers.run_all_layers(raw["branches"], raw["products"], raw["sale_records"], _warehouse(spark, "warehouse"))
 
 
-def incremental_file_load(spark: SparkSession, folder: str, files_per_run: int | None = None) -> DataFrame:
-    """Run the incremental load until every delivered file is loaded; return the loaded rows."""
+def incremental_file_load(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
+    """Load the delivered files in about ``runs`` incremental runs; return the loaded rows.
+
+    Each run takes the files not yet recorded, so the loop ends when a run
+    finds nothing new; the result equals one full load.
+    """
     s = star(spark, folder)
     root = scratch_dir(spark, "incremental")
-    if files_per_run is None:
-        return layers.incremental_file_load(s, root)
+    files = s.raw_sales.select("file_name").distinct().count()
+    per_run = max(1, -(-files // max(1, runs)))
+    loaded = -1
     while True:
-        before = layers.committed_rows(spark, root).select("file_name").distinct().count()
-        rows = layers.incremental_file_load(s, root, max_files=files_per_run)
-        if rows.select("file_name").distinct().count() == before:
+        rows = layers.incremental_file_load(s, root, max_files=per_run)
+        now = rows.select("file_name").distinct().count()
+        if now == loaded:
             return rows
+        loaded = now
