@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sharelens.functions import month_start, percent
 from sharelens.operators.checkpoints import reliable_checkpoint
 from sharelens.operators.keys import sequence_key
-from sharelens.plans.gold import _total, add_totals, product_share, segment_revenue, split_sums
+from sharelens.plans.gold import add_totals, segment_revenue, split_sums, total
 from sharelens.settings import TOTAL_TYPE
 
 
@@ -59,11 +59,11 @@ def _side_sums() -> list[Column]:
     focal = F.col("segment") == "focal"
     zero = F.lit(0).cast("decimal(23,9)")
     return [
-        _total(F.when(focal, F.col("line_amount")).otherwise(zero)).alias("focal_amount"),
-        _total(F.when(focal, F.col("quantity")).otherwise(zero)).alias("focal_quantity"),
+        total(F.when(focal, F.col("line_amount")).otherwise(zero)).alias("focal_amount"),
+        total(F.when(focal, F.col("quantity")).otherwise(zero)).alias("focal_quantity"),
         F.count_if(focal).alias("focal_lines"),
-        _total(F.when(~focal, F.col("line_amount")).otherwise(zero)).alias("competitor_amount"),
-        _total(F.when(~focal, F.col("quantity")).otherwise(zero)).alias("competitor_quantity"),
+        total(F.when(~focal, F.col("line_amount")).otherwise(zero)).alias("competitor_amount"),
+        total(F.when(~focal, F.col("quantity")).otherwise(zero)).alias("competitor_quantity"),
         F.count_if(~focal).alias("competitor_lines"),
     ]
 
@@ -183,11 +183,11 @@ def sales_by_territory_month_category(fact: DataFrame, territories: DataFrame) -
         .groupBy(month_start("sale_date").alias("month"), "territory_key", "category")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            _total("quantity").alias("quantity"),
-            _total("revenue").alias("revenue"),
-            _total(segment_revenue("focal")).alias("focal_revenue"),
-            _total(segment_revenue("chain")).alias("chain_revenue"),
-            _total(segment_revenue("other")).alias("other_revenue"),
+            total("quantity").alias("quantity"),
+            total("revenue").alias("revenue"),
+            total(segment_revenue("focal")).alias("focal_revenue"),
+            total(segment_revenue("chain")).alias("chain_revenue"),
+            total(segment_revenue("other")).alias("other_revenue"),
         )
     )
     labelled = sums.join(territories.select("territory_key", "territory"), "territory_key", "left")
@@ -224,7 +224,7 @@ def store_share_ranking(fact: DataFrame, stores: DataFrame) -> DataFrame:
     come from small per-territory aggregates.
     """
     sums = fact.groupBy("store_key").agg(
-        _total("revenue").alias("market_revenue"), _total(segment_revenue("focal")).alias("focal_revenue")
+        total("revenue").alias("market_revenue"), total(segment_revenue("focal")).alias("focal_revenue")
     )
     labelled = reliable_checkpoint(sums.join(stores.select("store_key", "store_id", "territory_key"), "store_key"))
     ordered = sequence_key(
@@ -254,7 +254,7 @@ def product_share_trend(fact: DataFrame) -> DataFrame:
     monthly = (
         fact.where(F.col("sale_date").isNotNull())
         .groupBy("product_id", month_start("sale_date").alias("month"))
-        .agg(_total(segment_revenue("focal")).alias("focal_revenue"), _total("revenue").alias("market_revenue"))
+        .agg(total(segment_revenue("focal")).alias("focal_revenue"), total("revenue").alias("market_revenue"))
         .withColumn("focal_share_pct", percent("focal_revenue", "market_revenue", default=0.0))
     )
     previous = monthly.select(
@@ -279,7 +279,7 @@ def rolling_3m_share(fact: DataFrame) -> DataFrame:
     monthly = (
         fact.where(F.col("sale_date").isNotNull())
         .groupBy("territory_key", month_start("sale_date").alias("month"))
-        .agg(_total(segment_revenue("focal")).alias("focal_revenue"), _total("revenue").alias("market_revenue"))
+        .agg(total(segment_revenue("focal")).alias("focal_revenue"), total("revenue").alias("market_revenue"))
         .withColumn("month_index", _month_index("month"))
     )
     window = Window.partitionBy("territory_key").orderBy("month_index").rangeBetween(-2, 0)
@@ -370,7 +370,6 @@ __all__ = [
     "monthly_share_mom",
     "price_gap",
     "price_gap_monthly",
-    "product_share",
     "product_share_trend",
     "rolling_3m_share",
     "sales_by_territory_month_category",

@@ -23,7 +23,8 @@ def segment_revenue(name: str) -> Column:
     return F.when(F.col("segment") == name, F.col("revenue")).otherwise(F.lit(0).cast("decimal(23,9)"))
 
 
-def _total(c: Column | str) -> Column:
+def total(c: Column | str) -> Column:
+    """Sum of a column as a decimal(38,9) total."""
     c = F.col(c) if isinstance(c, str) else c
     return F.sum(c).cast(TOTAL_TYPE)
 
@@ -45,10 +46,10 @@ def add_totals(*parts: Column | str) -> Column:
 def split_sums() -> list[Column]:
     """focal, chain, other and market revenue sums of the rows in a group."""
     return [
-        _total(segment_revenue("focal")).alias("focal_revenue"),
-        _total(segment_revenue("chain")).alias("chain_revenue"),
-        _total(segment_revenue("other")).alias("other_revenue"),
-        _total("revenue").alias("market_revenue"),
+        total(segment_revenue("focal")).alias("focal_revenue"),
+        total(segment_revenue("chain")).alias("chain_revenue"),
+        total(segment_revenue("other")).alias("other_revenue"),
+        total("revenue").alias("market_revenue"),
     ]
 
 
@@ -156,12 +157,12 @@ def market_summary(fact: DataFrame) -> DataFrame:
     )
     card = shares.agg(
         F.sum("lines").cast("long").alias("sale_count"),
-        _total("market_revenue").alias("market_revenue"),
+        total("market_revenue").alias("market_revenue"),
         (F.sum(F.col("focal_share_pct") * F.col("lines")) / F.sum("lines")).alias("mean_share_pct"),
         F.max("focal_share_pct").alias("max_share_pct"),
         F.min("focal_share_pct").alias("min_share_pct"),
-        _total("focal_revenue").alias("focal_revenue"),
-        add_totals(_total("chain_revenue"), _total("other_revenue")).alias("competitor_revenue"),
+        total("focal_revenue").alias("focal_revenue"),
+        add_totals(total("chain_revenue"), total("other_revenue")).alias("competitor_revenue"),
     ).where(n > 0)
     target = F.floor((n + 1) / 2)
     median = (
@@ -191,9 +192,9 @@ def monthly_share(fact: DataFrame) -> DataFrame:
         fact.where(F.col("sale_date").isNotNull())
         .groupBy(month_start("sale_date").alias("month"))
         .agg(
-            _total(segment_revenue("focal")).alias("focal_revenue"),
-            _total(segment_revenue("chain")).alias("chain_revenue"),
-            _total("revenue").alias("market_revenue"),
+            total(segment_revenue("focal")).alias("focal_revenue"),
+            total(segment_revenue("chain")).alias("chain_revenue"),
+            total("revenue").alias("market_revenue"),
         )
     )
     return monthly.select(

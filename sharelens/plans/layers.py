@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.functions import coerce_double, passes_number_rule, segment
+from sharelens.functions.headers import with_clean_headers
 from sharelens.operators.checkpoints import reliable_checkpoint
 from sharelens.plans import gold
+from sharelens.plans.schemas import SILVER_SCHEMAS
 from sharelens.plans.star import Star, fact_sales
 from sharelens.settings import Labels
 
@@ -43,22 +45,6 @@ class LayerFailed(RuntimeError):
     """A layer of the build failed; later layers were not run."""
 
 
-def clean_column_name(name: str) -> str:
-    """Snake-case column name: trimmed, lower case, ' ', '-' and '/' to '_', '.' removed."""
-    return name.strip().lower().replace(" ", "_").replace("-", "_").replace("/", "_").replace(".", "")
-
-
-def with_clean_headers(df: DataFrame) -> DataFrame:
-    """``df`` with snake-case column names; raises ValueError when two names collide."""
-    names = [clean_column_name(c) for c in df.columns]
-    seen: dict[str, str] = {}
-    for raw, clean in zip(df.columns, names):
-        if clean in seen:
-            raise ValueError(f"columns {seen[clean]!r} and {raw!r} both clean to {clean!r}")
-        seen[clean] = raw
-    return df.toDF(*names)
-
-
 def new_run_id() -> str:
     """A run id that sorts by start time (UTC) and never reads as a number."""
     return "r" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -149,16 +135,18 @@ def build_silver(
     """Write dim_territory, dim_store, dim_product and fact_sales; returns (table_name, row_count).
 
     The dimensions are written first and the fact is keyed against the
-    written dimensions. One run timestamp is shared by all four tables.
+    written dimensions; each table is cast to its declared schema
+    (``plans.schemas``). One run timestamp is shared by all four tables.
     """
     spark = sales.sparkSession
     warehouse = warehouse.next_run()
     star = Star(stores, products, sales, labels, run_ts or datetime.now(timezone.utc))
     counts = {}
     for table, attr in (("dim_territory", "territories"), ("dim_store", "stores"), ("dim_product", "products")):
-        counts[table] = warehouse.write(getattr(star, attr), "silver", table)["rows"]
+        counts[table] = warehouse.write(getattr(star, attr).to(SILVER_SCHEMAS[table]), "silver", table)["rows"]
         star.use(attr, warehouse.read(spark, "silver", table))
-    counts["fact_sales"] = warehouse.write(fact_sales(star.fact, star.loaded_at), "silver", "fact_sales")["rows"]
+    fact = fact_sales(star.fact, star.loaded_at).to(SILVER_SCHEMAS["fact_sales"])
+    counts["fact_sales"] = warehouse.write(fact, "silver", "fact_sales")["rows"]
     rows = [(t, int(counts[t])) for t in SILVER]
     return _report(spark, rows, "table_name string, row_count long")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharelens.plans.gold import _total, segment_revenue
+from sharelens.plans.gold import segment_revenue, total
 from sharelens.plans.layers import INCREMENTAL_COLUMNS
 from sharelens.functions import month_start, percent
 from sharelens.plans.star import Star, fact_lines, typed_sale_lines
@@ -57,9 +57,9 @@ def monthly_state(lines: DataFrame, star: Star) -> DataFrame:
     """
     fact = streaming_fact_rows(lines, star).where(F.col("sale_date").isNotNull())
     return fact.groupBy(month_start("sale_date").alias("month")).agg(
-        _total(segment_revenue("focal")).alias("focal_revenue"),
-        _total(segment_revenue("chain")).alias("chain_revenue"),
-        _total("revenue").alias("market_revenue"),
+        total(segment_revenue("focal")).alias("focal_revenue"),
+        total(segment_revenue("chain")).alias("chain_revenue"),
+        total("revenue").alias("market_revenue"),
     )
 
 

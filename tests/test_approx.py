@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sharelens import jobs
