@@ -1,4 +1,4 @@
-"""Reference SQL for the tables of this package, written for DuckDB.
+"""Expected SQL for the tables of this package, written for DuckDB.
 
 Each ``<table>.sql`` file beside this module states in plain SQL what the
 Spark code computes (a global ``row_number`` where Spark uses ranged keys,
@@ -19,12 +19,12 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def available() -> list[str]:
-    """Names of the tables that have reference SQL."""
+    """Names of the tables that have expected SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of table ``name`` with its fragments filled in."""
+def expected_sql(name: str) -> str:
+    """The expected SQL of table ``name`` with its fragments filled in."""
     return _render((_HERE / f"{name}.sql").read_text(encoding="utf-8"), depth=0)
 
 

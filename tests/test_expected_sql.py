@@ -1,13 +1,13 @@
-"""Every table with reference SQL equals what the SQL states, on clean and odd tables.
+"""Every table with expected SQL equals what the SQL states, on clean and odd tables.
 
-Reference SQL named ``<table>_rows`` states a table without its run
+Expected SQL named ``<table>_rows`` states a table without its run
 timestamp columns, which no SQL can know in advance.
 """
 
 import pytest
 
 from sharelens import jobs
-from sharelens.plans.sql import available, reference_sql
+from sharelens.plans.sql import available, expected_sql
 
 from sqlcheck import assert_same_rows, duck
 
@@ -27,7 +27,7 @@ def job_result(spark, name, folder):
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_expected_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     df = job_result(spark, name, folder)
-    assert_same_rows(df, duck(folder), reference_sql(name), name)
+    assert_same_rows(df, duck(folder), expected_sql(name), name)
