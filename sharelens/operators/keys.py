@@ -12,9 +12,10 @@ rereads it instead of recomputing different ranges.
 
 ``bounded=True`` takes the single-task window instead; use it only for tables
 whose size is bounded by the domain (territory labels, the product
-catalogue), where it saves a job. ``bounded=None`` counts the input and
-takes the window when there are at most ``SINGLE_TASK_ROWS``; checkpoint an
-input that is costly to compute before passing it, since it is read twice.
+catalogue), where it saves a job. Otherwise the input is checkpointed first,
+so that sampling, shuffling and counting read it instead of recomputing it;
+``bounded=None`` then counts it and takes the window when there are at most
+``SINGLE_TASK_ROWS``.
 """
 
 from __future__ import annotations
@@ -51,10 +52,13 @@ def sequence_key(
         numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
         return df.select(numbered.alias(key), *columns)
 
-    if bounded is None:
-        if df.count() <= SINGLE_TASK_ROWS:
-            numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
-            return df.select(numbered.alias(key), *columns)
+    # Range bounds are sampled from the input by a job of its own, so the
+    # input is materialized first rather than computed for the sample and
+    # again for the shuffle.
+    df = reliable_checkpoint(df)
+    if bounded is None and df.count() <= SINGLE_TASK_ROWS:
+        numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
+        return df.select(numbered.alias(key), *columns)
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiebreak = "__tiebreak"
