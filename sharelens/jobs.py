@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sharelens.operators.checkpoints import scratch_dir
 from sharelens.plans import analytics, gold, history, layers, quality, reports
 from sharelens.plans.star import Star, fact_sales as keyed_fact
+from sharelens.plans.star import revenue_by_product as staged_revenue_by_product
 from sharelens.plans.star import typed_sale_lines as type_lines
 from sharelens.sources import landed_csv, read_table
 
@@ -214,9 +215,7 @@ def merge_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    from sharelens.plans.star import revenue_by_product as by_product
-
-    return by_product(_sales(spark, folder))
+    return staged_revenue_by_product(_sales(spark, folder))
 
 
 def company_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from sharelens.functions.headers import with_clean_headers
 from sharelens.operators.checkpoints import reliable_checkpoint
 from sharelens.plans import gold
 from sharelens.plans.schemas import SILVER_SCHEMAS
-from sharelens.plans.star import Star, fact_sales
+from sharelens.plans.star import Star, fact_lines, fact_sales, typed_sale_lines
 from sharelens.settings import Labels
 
 log = logging.getLogger(__name__)
@@ -240,8 +240,6 @@ INCREMENTAL_COLUMNS = (
 
 def fact_append_rows(star: Star, lines: DataFrame | None = None) -> DataFrame:
     """Fact rows (without sale key) plus the source file, line and receipt time."""
-    from sharelens.plans.star import fact_lines, typed_sale_lines
-
     typed = typed_sale_lines(lines, star.labels) if lines is not None else star.lines
     return fact_lines(typed, star.stores, star.products).select(*INCREMENTAL_COLUMNS)
 
