@@ -85,3 +85,42 @@ def sequence_key(
         "long"
     )
     return numbered.select(key_col.alias(key), *columns)
+
+
+def running_total(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    name: str,
+    *,
+    bounded: bool | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``weight`` over all rows up to this one by ``order``.
+
+    Rows that tie on ``order`` are summed in any order among themselves.
+    Small inputs (see ``sequence_key``) use one ordered window; larger ones
+    are range-partitioned and checkpointed, summed inside each range, and
+    offset by the totals of all earlier ranges.
+    """
+    upto = Window.unboundedPreceding
+    if bounded is not True:
+        df = reliable_checkpoint(df)
+    if bounded is True or (bounded is None and df.count() <= SINGLE_TASK_ROWS):
+        return df.withColumn(name, F.sum(weight).over(Window.orderBy(*order).rowsBetween(upto, 0)))
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.withColumn("__tiebreak", F.rand(11))
+        .repartitionByRange(n, *order, F.col("__tiebreak"))
+        .withColumn("__part", F.spark_partition_id())
+    )
+    ranged = reliable_checkpoint(ranged)
+    totals = ranged.groupBy("__part").agg(F.sum(weight).alias("__total"))
+    earlier = Window.orderBy("__part").rowsBetween(upto, -1)
+    offsets = totals.select("__part", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
+    local = Window.partitionBy("__part").orderBy(*order, F.col("__tiebreak")).rowsBetween(upto, 0)
+    summed = ranged.join(F.broadcast(offsets), "__part").withColumn(
+        name, F.col("__offset") + F.sum(weight).over(local)
+    )
+    return summed.drop("__part", "__tiebreak", "__offset")

@@ -9,10 +9,11 @@ lines of a hot product to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.functions import month_start, percent
+from sharelens.operators.keys import running_total
 from sharelens.settings import TOTAL_TYPE
 
 SEGMENTS = ("focal", "chain", "other")
@@ -144,16 +145,17 @@ def market_summary(fact: DataFrame) -> DataFrame:
     Every fact row counts once, so products weigh by their line counts. The
     mean is computed from per-product sums; the lower median (the share at
     position floor((n + 1) / 2)) walks the per-product shares in order with
-    a running line count. Both only need the small per-product table, so
+    a running line count (``operators.keys.running_total``, distributed when
+    the product table is large). Both only need the per-product table, so
     the fact is read once.
     """
     shares = product_share(fact)
     n = F.col("sale_count")
-    order = Window.orderBy("focal_share_pct", "product_id")
-    running = shares.select(
-        "focal_share_pct",
+    running = running_total(
+        shares.select("product_id", "focal_share_pct", "lines"),
+        [F.col("focal_share_pct"), F.col("product_id")],
         "lines",
-        F.sum("lines").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("running_lines"),
+        "running_lines",
     )
     card = shares.agg(
         F.sum("lines").cast("long").alias("sale_count"),

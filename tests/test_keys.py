@@ -58,3 +58,18 @@ def test_ranged_keys_match_a_plain_window_when_bounds_are_sampled(spark):
     ranged = sequence_key(df, [F.col("a"), F.col("b")], "key", partitions=7)
     window = sequence_key(df, [F.col("a"), F.col("b")], "key", bounded=True)
     assert ranged.exceptAll(window).count() == 0 and window.exceptAll(ranged).count() == 0
+
+
+@pytest.mark.parametrize("single_task_rows", [0, 10**9])
+def test_running_total_matches_window(spark, monkeypatch, single_task_rows):
+    from pyspark.sql import Window
+
+    from sharelens.operators import keys
+
+    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", single_task_rows)
+    # Many ties on the order value, one of them holding a third of the rows.
+    rows = [(0.5, f"p{i}", 1) for i in range(400)] + [(float(i % 37), f"q{i}", i % 5 + 1) for i in range(800)]
+    df = spark.createDataFrame(rows, "share double, pid string, lines int").repartition(4)
+    got = keys.running_total(df, [F.col("share"), F.col("pid")], "lines", "run", partitions=6)
+    want = df.withColumn("run", F.sum("lines").over(Window.orderBy("share", "pid").rowsBetween(Window.unboundedPreceding, 0)))
+    assert {(r.pid, r.run) for r in got.collect()} == {(r.pid, r.run) for r in want.collect()}
