@@ -34,6 +34,16 @@ _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
+def _range_count(df: DataFrame) -> int:
+    """Ranges for a materialized input: at least one per input partition, so
+    each range stays near the size of an input split as the data grows."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        return max(shuffle, df.rdd.getNumPartitions())
+    except Exception:
+        return shuffle
+
+
 def sequence_key(
     df: DataFrame,
     order: Sequence[Column],
@@ -60,7 +70,7 @@ def sequence_key(
         numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
         return df.select(numbered.alias(key), *columns)
 
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _range_count(df)
     tiebreak = "__tiebreak"
     position = "__position"
     ranged = (
@@ -109,7 +119,7 @@ def running_total(
     if bounded is True or (bounded is None and df.count() <= SINGLE_TASK_ROWS):
         return df.withColumn(name, F.sum(weight).over(Window.orderBy(*order).rowsBetween(upto, 0)))
 
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _range_count(df)
     ranged = (
         df.withColumn("__tiebreak", F.rand(11))
         .repartitionByRange(n, *order, F.col("__tiebreak"))
