@@ -146,17 +146,14 @@ def market_summary(fact: DataFrame) -> DataFrame:
     mean is computed from per-product sums; the lower median (the share at
     position floor((n + 1) / 2)) walks the per-product shares in order with
     a running line count (``operators.keys.running_total``, distributed when
-    the product table is large). Both only need the per-product table, so
-    the fact is read once.
+    the product table is large). The per-product table is materialized once
+    and both the card and the median read it, so the fact is read once.
     """
-    shares = product_share(fact)
     n = F.col("sale_count")
-    running = running_total(
-        shares.select("product_id", "focal_share_pct", "lines"),
-        [F.col("focal_share_pct"), F.col("product_id")],
-        "lines",
-        "running_lines",
+    shares = running_total(
+        product_share(fact), [F.col("focal_share_pct"), F.col("product_id")], "lines", "running_lines"
     )
+    running = shares.select("focal_share_pct", "running_lines")
     card = shares.agg(
         F.sum("lines").cast("long").alias("sale_count"),
         total("market_revenue").alias("market_revenue"),
