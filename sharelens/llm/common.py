@@ -91,3 +91,17 @@ def unique_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         words = words.filter(pa.array(full))
     coded = words.dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), starts
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int, id: str = "doc_id") -> DataFrame:
+    """Documents to learn from with their label: at most ``rows``, none held out.
+
+    The labelled ids are drawn by a hash, so the draw repeats. That bound makes
+    them small enough to broadcast whatever the size of the tables.
+    """
+    drawn = (
+        labels.where(F.col(label).isNotNull() & ~held_out(F.col(id)))
+        .select(F.col(id).alias("labelled_id"), F.col(label).alias("label"))
+        .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(rows)
+    )
+    return docs.join(F.broadcast(drawn), docs[id] == drawn["labelled_id"]).drop("labelled_id")

@@ -6,9 +6,14 @@ piece of its table, whole texts included.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sharelens.llm import exact_dedup, simhash_dedup
+from sharelens.llm import (
+    chat_format, exact_dedup, importance_sampling, language_id, packing, simhash_dedup, toxicity,
+)
 from sharelens.llm.common import read_table
 
 
@@ -20,3 +25,35 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its SimHash and the smallest id among its near copies."""
     return simhash_dedup.near_groups(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a classifier learned from the folder's labels."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.classify(docs, read_table(spark, folder, "labels")).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, folder, "documents")
+    return packing.pack(docs, tokenizer, with_ids=False).withColumnRenamed("id", "doc_id")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """What the formatted conversations say when read back; ``turns`` has conv_id, turn, role, text."""
+    events = turns.select(
+        "conv_id", F.col("turn").alias("message"), F.lit(0).alias("sequence"), F.lit("message").alias("kind"), "role", "text"
+    )
+    return chat_format.read_back(chat_format.format_chats(events))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's main language and the mixture behind it."""
+    return language_id.identify(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance weight and whether the quality sample keeps it."""
+    docs = read_table(spark, folder, "documents")
+    return importance_sampling.sample(docs, read_table(spark, folder, "labels")).withColumnRenamed("id", "doc_id")
