@@ -9,9 +9,11 @@ sequence behind.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,8 @@ from sharelens.llm.common import materialize, text_slices, unique_words
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_TASK = 200_000
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_500_000
+
 # After a letter or digit these always begin a token of their own.
 CLOSING = ".,!?;:%&*$#)"
 
@@ -33,41 +36,59 @@ class WordTokens:
     """Token ids of texts, looked up word by word.
 
     For tokenizers that split at white space and drop it, so that a text's
-    tokens are its words' tokens in order. Each distinct word is tokenized
-    once as long as it stays among the ``KNOWN_WORDS`` remembered.
+    tokens are its words' tokens in order. A distinct word is tokenized once
+    as long as at most ``KNOWN_WORDS`` are remembered.
     """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([""], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
         words, places, starts = unique_words(texts)
-        ids, first, size = self._encode_words(pc.ascii_lower(words))
-        sizes = size[places]
-        ends = np.cumsum(sizes)
-        flat = ids[np.repeat(first[places] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate([[0], ends])[starts]
+        words = pc.ascii_lower(words)
+        stems = pc.ascii_rtrim(words, characters=CLOSING)
+        stems = pc.if_else(pc.utf8_is_alnum(pc.utf8_slice_codeunits(stems, -1)), stems, words)
+        closed = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
+        cut = [w[len(s):] for w, s in zip(words.filter(closed).to_pylist(), stems.filter(closed).to_pylist())]
+        tails = pc.replace_with_mask(pa.repeat(pa.scalar("", words.type), len(words)), closed, pa.array(cut, words.type))
+        ids, sizes = self.lookup(pa.concat_arrays([stems, tails]))
+        # A word's ids are those of its stem and then those of its closing marks.
+        order = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        ids, sizes = pick(ids, sizes, order), sizes.reshape(2, -1).sum(axis=0)
+        ids, sizes = pick(ids, sizes, places), sizes[places]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[starts]
         for start, end in zip(bounds[:-1], bounds[1:]):
-            yield flat[start:end]
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words' ids, one after the other, and where each word's begin and how many they are."""
-        parts: list[tuple[str, str]] = []
-        for word, stem in zip(words.to_pylist(), pc.ascii_rtrim(words, characters=CLOSING).to_pylist()):
-            parts.append((stem, word[len(stem):]) if stem and stem[-1].isalnum() else (word, ""))
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list({part for pair in parts for part in pair} - self.known.keys())
+            yield ids[start:end]
+
+    def lookup(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, one word after the other, and how many each has."""
+        coded = words.dictionary_encode()
+        if len(self.words) > KNOWN_WORDS:
+            self.forget()
+        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self.words)))
         for i in range(0, len(new), 10_000):
-            found = self.tokenizer.encode_batch(new[i : i + 10_000], add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, np.uint32)) for w, x in zip(new[i : i + 10_000], found))
-        pieces = [self.known[part] for pair in parts for part in pair]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)).reshape(-1, 2).sum(axis=1)
-        return np.concatenate([*pieces, np.zeros(0, np.uint32)]), np.cumsum(sizes) - sizes, sizes
+            found = [x.ids for x in self.tokenizer.encode_batch(new[i : i + 10_000].to_pylist(), add_special_tokens=False)]
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
+        self.words = pa.concat_arrays([self.words, new])
+        known = pc.index_in(coded.dictionary, self.words).to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
+        return pick(self.ids, self.sizes, known), self.sizes[known]
+
+
+def pick(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The runs of ``values``, which have the given sizes, in another order."""
+    firsts, wanted = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    ends = np.cumsum(wanted)
+    return values[np.repeat(firsts - ends + wanted, wanted) + np.arange(wanted.sum())]
 
 
 @lru_cache(maxsize=1)

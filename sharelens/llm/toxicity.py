@@ -22,7 +22,7 @@ from sharelens.llm.common import held_out, labelled, text_slices, unique_words
 from sharelens.llm.hashing import bare_words, segment_sums, word_hashes
 
 # The classifier is fitted on at most this many labelled documents.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
