@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,22 @@ KNOWN_WORDS = 1_500_000
 CLOSING = ".,!?;:%&*$#)"
 
 
+class ByteLetters(dict):
+    """Characters as a byte-level vocabulary spells them, found out as they come up."""
+
+    def __missing__(self, character: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(character))
+        self[character] = "".join(part for part, _ in spelled)
+        return self[character]
+
+
 class WordTokens:
     """Token ids of texts, looked up word by word.
 
-    For tokenizers that split at white space and drop it, so that a text's
-    tokens are its words' tokens in order. A distinct word is tokenized once
+    For byte-level tokenizers that lower-case, split at white space and drop
+    it, so that a text's tokens are its words' tokens in order. A distinct word is tokenized once
     as long as at most ``KNOWN_WORDS`` are remembered.
     """
 
@@ -44,7 +56,7 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.letters = Tokenizer.from_file(path), ByteLetters()
         self.forget()
 
     def forget(self) -> None:
@@ -69,6 +81,17 @@ class WordTokens:
         for start, end in zip(bounds[:-1], bounds[1:]):
             yield ids[start:end]
 
+    def tokenize(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.
+
+        Words of lower-case letters pass the tokenizer's own clean-up and
+        splitting unchanged, so they go straight to its vocabulary.
+        """
+        plain = [w.isalpha() and w == w.lower() and is_normalized("NFC", w) for w in words]
+        others = iter(self.tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        model, letters = self.tokenizer.model, self.letters
+        return [[t.id for t in model.tokenize(w.translate(letters))] if p else next(others).ids for w, p in zip(words, plain)]
+
     def lookup(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids, one word after the other, and how many each has."""
         coded = words.dictionary_encode()
@@ -76,7 +99,7 @@ class WordTokens:
             self.forget()
         new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self.words)))
         for i in range(0, len(new), 10_000):
-            found = [x.ids for x in self.tokenizer.encode_batch(new[i : i + 10_000].to_pylist(), add_special_tokens=False)]
+            found = self.tokenize(new[i : i + 10_000].to_pylist())
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
             self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
         self.words = pa.concat_arrays([self.words, new])
