@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.llm import (
-    chat_format, exact_dedup, importance_sampling, language_id, packing, simhash_dedup, toxicity,
+    chat_format, decontamination, exact_dedup, importance_sampling, language_id, packing, pseudonyms, simhash_dedup,
+    substring_dedup, toxicity,
 )
 from sharelens.llm.common import read_table
 
@@ -57,3 +58,20 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight and whether the quality sample keeps it."""
     docs = read_table(spark, folder, "documents")
     return importance_sampling.sample(docs, read_table(spark, folder, "labels")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, how many repeat an earlier document, and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).drop("removed").withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in ``sharelens.pseudonym.key``."""
+    key = spark.conf.get("sharelens.pseudonym.key", "set a secret key for real data")
+    return pseudonyms.replace_personal_data(read_table(spark, folder, "documents"), key.encode()).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    docs = read_table(spark, folder, "documents")
+    return decontamination.find_leaks(docs, read_table(spark, folder, "benchmark")).withColumnRenamed("id", "doc_id")
