@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from sharelens.operators.checkpoints import checkpoint_dir
 
 # Text handled at once inside a task, so that the working arrays of a slice
 # stay small whatever the size of the Arrow batches. One text is never cut.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,22 +39,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def numbered(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
     """Columns key, text, document: whole rows under a unique, ordered key.
 
-    The key orders rows by id (null ids last) and then by position, so rows
-    that repeat an id, or have none, can still be told apart. Extra columns
-    travel inside ``document`` and cannot clash with an operator's own.
+    The key orders rows by id (null ids last) and then by place, so rows that
+    repeat an id, or have none, can still be told apart. Extra columns travel
+    inside ``document`` and cannot clash with an operator's own.
+
+    A row read from files is named for its place there, which every later
+    read finds again; other tables are written to files first.
     """
-    rows = docs.select(
-        F.struct("*").alias("document"), F.col(id).alias("id"), F.col(text).alias("text"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    key = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
-    return materialize(rows.select(key.alias("key"), "document"), "documents").withColumn(
-        "text", F.col("document").getField(text)
-    )
+    try:
+        place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line"))
+        key = F.struct(F.col(id).isNull().alias("no_id"), F.col(id).alias("id"), place.alias("row"))
+        return docs.select(key.alias("key"), F.col(text).alias("text"), F.struct(*docs.columns).alias("document"))
+    except AnalysisException:  # no files to name places in
+        return numbered(materialize(docs, "documents"), text, id)
 
 
 def keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents of ``numbered`` rows whose row number is in ``kept`` (column row)."""
+    """The documents of ``numbered`` rows whose place is in ``kept`` (column row)."""
     wanted = kept.select(F.col("row").alias("kept_row"))
     return rows.join(wanted, rows["key.row"] == wanted["kept_row"], "left_semi").select("document.*")
 

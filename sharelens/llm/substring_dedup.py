@@ -24,8 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from sharelens.llm.common import materialize, text_slices, unique_words
 from sharelens.llm.fm_index import first_seen
@@ -37,6 +40,9 @@ GRAM = 5
 CROWDED = 5_000
 # Words of one index; an index always holds all stretches of its anchors.
 INDEX_WORDS = 1 << 20
+CUT_ROWS = 1_000
+# Anchors that are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,7 +100,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that are known to be shared, and those whose neighbour in order has the same anchor."""
-    last = None  # a row whose next neighbour is still to come
+    last = None  # a row whose next neighbour is still to come, and whether the one before it matched
     for batch in batches:
         known, anchor, own = (batch[c].to_numpy(zero_copy_only=False) for c in ("known", "anchor", "id"))
         out = [(anchor[known], own[known])]
@@ -103,8 +109,9 @@ def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchor, own = np.append(last[0], anchor), np.append(last[1], own)
         if len(anchor):
             same = anchor[1:] == anchor[:-1]
-            before, after = np.append(last is not None and last[2], same), np.append(same, False)
-            out.append((anchor[:-1][(before | after)[:-1]], own[:-1][(before | after)[:-1]]))
+            before = np.append(last is not None and last[2], same)
+            shared = before[:-1] | same
+            out.append((anchor[:-1][shared], own[:-1][shared]))
             last = anchor[-1:], own[-1:], bool(before[-1])
         yield _pairs(np.concatenate([x for x, _ in out]), np.concatenate([x for _, x in out]))
     if last is not None and last[2]:
@@ -123,50 +130,88 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
         "anchors",
     )
     crowded = shared.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
+    crowded = materialize(crowded, "crowded-anchors")
+    if crowded.count() <= BROADCAST_ROWS:
+        crowded = F.broadcast(crowded)
     return shared.join(crowded, "anchor", "left").groupBy("id").agg(
         F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")
     )
 
 
+@F.arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Words joined by single spaces and compressed, as texts cross the network twice."""
+    pack = zstandard.ZstdCompressor(3).compress
+    return pa.array([pack(b" ".join((t or b"").split())) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
 def _digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches around shared anchors; documents without any are finished here."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        done = 0
-        for part in text_slices(batch["text"]):
-            rows = batch.slice(done, len(part))
-            done += len(part)
-            words, places, starts = unique_words(part)
-            window, place, found = anchors(word_hashes(words)[places], starts)
-            bounds = np.searchsorted(window, starts)
-            out = []
-            for i, text in enumerate(part.to_pylist()):
-                own, first = text.encode().split(), starts[i]
-                shared = rows["anchors"][i].values
-                stretches = []
-                if shared is not None and len(shared):
-                    here = slice(bounds[i], bounds[i + 1])
-                    wanted = np.isin(found[here], shared.to_numpy())
-                    crowded = np.isin(found[here], rows["crowded"][i].values.to_numpy(zero_copy_only=False))
-                    begins, anchor, at = window[here][wanted] - first, found[here][wanted], place[here][wanted]
-                    alone = crowded[wanted]
-                    new = np.concatenate([[True], (at[1:] != at[:-1]) | alone[1:] | (begins[1:] != begins[:-1] + 1)])[: len(at)]
-                    heads = np.flatnonzero(new)
-                    for head, tail in zip(heads, np.append(heads[1:], len(at)) - 1):
-                        stretch = b" ".join(own[begins[head] : begins[tail] + WINDOW])
-                        route = int.from_bytes(hashlib.blake2b(stretch, digest_size=8).digest(), "little", signed=True) if alone[head] else int(anchor[head])
-                        stretches.append({"route": route, "start": int(begins[head]), "words": stretch.decode()})
-                out.append((len(own), None if stretches else _digest(own), text if stretches else None, stretches))
-            names = ["n_words", "kept_sha256", "text", "stretches"]
-            kinds = [pa.int64(), pa.string(), pa.string(), _STRETCHES]
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*out), kinds)]
-            yield pa.RecordBatch.from_arrays([rows["row"], rows["id"], *columns], ["row", "id", *names])
-
-
-_STRETCHES = pa.list_(pa.struct([("route", pa.int64()), ("start", pa.int64()), ("words", pa.string())]))
+        for begin in range(0, len(batch), CUT_ROWS):
+            rows = batch.slice(begin, CUT_ROWS)
+            texts = [unpack(t) for t in rows["text"].to_pylist()]
+            open_ = np.flatnonzero(rows["anchors"].is_valid().to_numpy(zero_copy_only=False))
+            stretches: list[list[dict]] = [[] for _ in texts]
+            leads: dict[tuple[int, int], tuple[int, dict]] = {}
+            done = 0
+            for part in text_slices(pa.array([texts[i] for i in open_], pa.binary()).cast(pa.string())):
+                own = open_[done : done + len(part)]
+                done += len(part)
+                for i, found in zip(own, _stretches(part, rows["anchors"].take(pa.array(own)), rows["crowded"].take(pa.array(own)))):
+                    id = rows["id"][int(i)].as_py()
+                    for route, start, first, size in found:
+                        words = texts[i][first : first + size]
+                        name = int.from_bytes(hashlib.blake2b(words, digest_size=8).digest(), "little", signed=True)
+                        stretch = {"route": name if route is None else route, "start": start, "stretch": name, "words": None}
+                        stretches[i].append(stretch)
+                        # Of equal stretches here only that of the first document goes to the index.
+                        key = stretch["route"], name
+                        if key not in leads or id < leads[key][0]:
+                            leads[key] = id, stretch, words
+            for _, stretch, words in leads.values():
+                stretch["words"] = words.decode()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows["row"], rows["id"], pa.array([t.count(b" ") + 1 if t else 0 for t in texts], pa.int64()),
+                    pa.array([None if s else hashlib.sha256(t).hexdigest() for t, s in zip(texts, stretches)], pa.string()),
+                    pa.array([t if s else None for t, s in zip(rows["text"].to_pylist(), stretches)], pa.binary()),
+                    pa.array(stretches, _STRETCHES),
+                ],
+                ["row", "id", "n_words", "kept_sha256", "text", "stretches"],
+            )
+
+
+def _stretches(texts: pa.Array, shared: pa.Array, crowded: pa.Array) -> Iterator[list[tuple]]:
+    """For each text: the route, first word, first byte and bytes of every stretch to look up.
+
+    The route is that of the anchor, or None where the stretch is one window
+    that goes its own way.
+    """
+    words, places, starts = unique_words(texts)
+    window, place, found = anchors(word_hashes(words)[places], starts)
+    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False)[places] + 1
+    bounds = np.searchsorted(window, starts)
+    for i in range(len(texts)):
+        here = slice(bounds[i], bounds[i + 1])
+        wanted = np.isin(found[here], shared[i].values.to_numpy())
+        begins, anchor, at = window[here][wanted] - starts[i], found[here][wanted], place[here][wanted]
+        alone = np.isin(anchor, crowded[i].values.to_numpy(zero_copy_only=False))
+        new = np.concatenate([[True], (at[1:] != at[:-1]) | alone[1:] | (begins[1:] != begins[:-1] + 1)])[: len(at)]
+        heads = np.flatnonzero(new)
+        tails = np.append(heads[1:], len(at))[: len(heads)] - 1
+        bytes_ = np.concatenate([[0], np.cumsum(sizes[starts[i] : starts[i + 1]])])
+        first, end = bytes_[begins[heads]], bytes_[begins[tails] + WINDOW] - 1
+        routes = [None if own else int(a) for own, a in zip(alone[heads], anchor[heads])]
+        yield list(zip(routes, begins[heads].tolist(), first.tolist(), (end - first).tolist()))
+
+
+_STRETCHES = pa.list_(pa.struct([("route", pa.int64()), ("start", pa.int64()), ("stretch", pa.int64()), ("words", pa.string())]))
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,11 +234,14 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _look_up(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table = pa.Table.from_batches(held).combine_chunks()
+    table = pa.Table.from_batches(held).sort_by([("route", "ascending"), ("stretch", "ascending"), ("id", "ascending")]).combine_chunks()
+    route, stretch = table["route"].to_numpy(), table["stretch"].to_numpy()
+    fresh = np.concatenate([[True], (route[1:] != route[:-1]) | (stretch[1:] != stretch[:-1])])
+    table = table.filter(pa.array(fresh)).combine_chunks()
     words, places, starts = unique_words(table["words"].chunk(0).cast(pa.large_string()))
     sizes = np.diff(starts)
     text = np.insert(places + 1, starts[1:], 0)
-    own = np.repeat(table["first"].to_numpy(), sizes + 1)
+    own = np.repeat(table["id"].to_numpy(), sizes + 1)
     found = first_seen(text, own, WINDOW)
     begins = starts[:-1] + np.arange(len(sizes))
     counts = sizes - WINDOW + 1
@@ -213,19 +261,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
     gives an empty result, and other columns are ignored.
     """
     last = F.lit((1 << 63) - 1)
-    own = docs.select(F.coalesce(F.col(id), last).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    joined = own.join(shared_anchors(own), "id", "left").select(F.monotonically_increasing_id().alias("row"), "id", "text", "anchors", "crowded")
+    own = docs.select(F.coalesce(F.col(id), last).cast("bigint").alias("id"), F.col(text).alias("text"))
+    joined = own.withColumn("text", _packed("text")).join(shared_anchors(own), "id", "left").select(F.monotonically_increasing_id().alias("row"), "id", "text", "anchors", "crowded")
     cut = materialize(
         joined.mapInArrow(
-            _cut, "row bigint, id bigint, n_words bigint, kept_sha256 string, text string, stretches array<struct<route:bigint,start:bigint,words:string>>"
+            _cut, "row bigint, id bigint, n_words bigint, kept_sha256 string, text binary, "
+            "stretches array<struct<route:bigint,start:bigint,stretch:bigint,words:string>>"
         ),
         "stretches",
     )
-    stretches = cut.select("row", "id", F.explode("stretches").alias("of")).select(
-        "row", "id", "of.route", "of.start", "of.words", F.xxhash64("of.words").alias("stretch")
-    )
+    stretches = cut.select("row", "id", F.inline("stretches"))
     firsts = (
-        stretches.groupBy("route", "stretch", "words").agg(F.min("id").alias("first"))
+        stretches.where("words IS NOT NULL").select("route", "stretch", "id", "words")
         .repartition("route").sortWithinPartitions("route").mapInArrow(_search, "route bigint, stretch bigint, firsts array<bigint>")
     )
     earlier = F.expr("filter(transform(firsts, (f, i) -> if(f < id, start + i, null)), x -> x is not null)")
@@ -238,7 +285,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
     def finish(texts: pa.Array, removed: pa.Array) -> pa.Array:
         out = []
         for text, windows in zip(texts, removed):
-            words = (text.as_py() or "").encode().split()
+            words = zstandard.ZstdDecompressor().decompress(text.as_py()).split()
             gone = np.zeros(len(words) + 1, np.int64)
             if windows.is_valid:
                 begins = np.unique(windows.values.to_numpy())
