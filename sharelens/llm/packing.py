@@ -27,7 +27,7 @@ from sharelens.llm.common import materialize, text_slices, unique_words
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_TASK = 200_000
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 700_000
 
 # After a letter or digit these always begin a token of their own.
 CLOSING = ".,!?;:%&*$#)"
@@ -60,7 +60,7 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.words = pa.array([""], pa.large_string())
+        self.places: dict[str, int] = {"": 0}
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -95,15 +95,16 @@ class WordTokens:
     def lookup(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids, one word after the other, and how many each has."""
         coded = words.dictionary_encode()
-        if len(self.words) > KNOWN_WORDS:
+        if len(self.places) > KNOWN_WORDS:
             self.forget()
-        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self.words)))
+        names, places = coded.dictionary.to_pylist(), self.places
+        new = [w for w in names if w not in places]
         for i in range(0, len(new), 10_000):
-            found = self.tokenize(new[i : i + 10_000].to_pylist())
+            found = self.tokenize(new[i : i + 10_000])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
             self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
-        self.words = pa.concat_arrays([self.words, new])
-        known = pc.index_in(coded.dictionary, self.words).to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
+        places.update(zip(new, range(len(places), len(places) + len(new))))
+        known = np.fromiter(map(places.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
         return pick(self.ids, self.sizes, known), self.sizes[known]
 
 
