@@ -28,6 +28,9 @@ DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
 # Field texts that landed CSV files use for a missing value.
 MISSING_TOKENS = ("", "NA", "#N/A", "null", "NaN", "N/A", "None")
 
+# What header fields turn into column names: word breaks to '_', dots to nothing.
+HEADER_CHARACTERS = str.maketrans({" ": "_", "-": "_", "/": "_", ".": ""})
+
 _DAY_MICROS = 86_400_000_000
 
 
@@ -146,5 +149,7 @@ def clean_header(c: Column | str) -> Column:
     Trims white space, lower-cases, turns each space, '-' and '/' into '_'
     and deletes '.'; accents and repeated '_' are kept.
     """
-    text = F.lower(clean_text(c))
-    return F.translate(F.translate(text, " -/", "___"), ".", "")
+    kept = {old: new for old, new in HEADER_CHARACTERS.items() if new}
+    # Characters without a counterpart in the last argument are deleted.
+    matching = "".join(map(chr, [*kept, *(HEADER_CHARACTERS.keys() - kept.keys())]))
+    return F.translate(F.lower(clean_text(c)), matching, "".join(kept.values()))

@@ -162,16 +162,34 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_top_products(star(spark, folder).fact)
 
 
+def store_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_share_trend(star(spark, folder).fact)
+
+
+def territory_category_share(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return analytics.territory_category_share(s.fact, s.territories)
+
+
 # Cleaning and data quality -----------------------------------------------------------
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to a new folder of its own."""
+    path = f"{scratch_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     return landed_csv.normalize_headers(read_table(spark, folder, "landing_lines"))
 
 
 def ingest_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = landed_csv.ingest_landed_csv(read_table(spark, folder, "landing_lines"))
-    return rows
+    """Write the parsed sale lines and the quarantine; return the written lines."""
+    rows, rejected = landed_csv.ingest_landed_csv(read_table(spark, folder, "landing_lines"))
+    _written(rejected, "landed-quarantine")
+    return _written(rows, "landed-lines")
 
 
 def landed_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,14 +244,16 @@ def revenue_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
     return quality.revenue_anomaly_flags(_sales(spark, folder))
 
 
-def integrity_validation(spark: SparkSession, folder: str) -> DataFrame:
+def integrity_validation(spark: SparkSession, folder: str, limits: dict[str, float] | None = None) -> DataFrame:
+    """The checks over a load; with ``limits`` (check to highest percentage), a breach fails the run."""
     s = star(spark, folder)
-    return quality.integrity_validation(s.raw_sales, s.stores, s.products)
+    checks = quality.integrity_validation(s.raw_sales, s.stores, s.products)
+    return quality.enforce_limits(checks, limits) if limits else checks
 
 
 def rejected_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
-    return quality.rejected_sale_lines(s.raw_sales, s.stores)
+    return _written(quality.rejected_sale_lines(s.raw_sales, s.stores), "rejected-lines")
 
 
 def unknown_products_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,6 +300,10 @@ def product_current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return history.product_current_snapshot(_history(spark, folder))
 
 
+def product_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_history_changes(_history(spark, folder))
+
+
 def product_as_of_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
     kept = s.lines.where(s.lines["product_id"].isNotNull()).join(s.stores.select("store_id"), "store_id")
@@ -370,17 +394,12 @@ def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_file_load(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Load the delivered files in about ``runs`` incremental runs; return the loaded rows.
 
-    Each run takes the files not yet recorded, so the loop ends when a run
-    finds nothing new; the result equals one full load.
+    Each run takes the files not yet recorded, so the loop ends when the load
+    log has every file; the result equals one full load.
     """
     s = star(spark, folder)
     root = scratch_dir(spark, "incremental")
-    files = s.raw_sales.select("file_name").distinct().count()
-    per_run = max(1, -(-files // max(1, runs)))
-    loaded = -1
-    while True:
-        rows = layers.incremental_file_load(s, root, max_files=per_run)
-        now = rows.select("file_name").distinct().count()
-        if now == loaded:
-            return rows
-        loaded = now
+    per_run = max(1, -(-layers.files_to_load(s, root).count() // max(1, runs)))
+    while not layers.files_to_load(s, root).isEmpty():
+        layers.incremental_file_load(s, root, max_files=per_run)
+    return layers.committed_rows(spark, root)

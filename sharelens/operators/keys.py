@@ -13,9 +13,7 @@ rereads it instead of recomputing different ranges.
 ``bounded=True`` takes the single-task window instead; use it only for tables
 whose size is bounded by the domain (territory labels, the product
 catalogue), where it saves a job. Otherwise the input is checkpointed first,
-so that sampling, shuffling and counting read it instead of recomputing it;
-``bounded=None`` then counts it and takes the window when there are at most
-``SINGLE_TASK_ROWS``.
+so that sampling, shuffling and counting read it instead of recomputing it.
 """
 
 from __future__ import annotations
@@ -27,9 +25,6 @@ from pyspark.sql import functions as F
 
 from sharelens.operators.checkpoints import reliable_checkpoint
 
-# Most rows one task numbers with a plain ordered window.
-SINGLE_TASK_ROWS = 2_000_000
-
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -49,7 +44,7 @@ def sequence_key(
     order: Sequence[Column],
     key: str,
     *,
-    bounded: bool | None = False,
+    bounded: bool = False,
     partitions: int | None = None,
 ) -> DataFrame:
     """``df`` with a long column ``key`` numbering its rows 1..N by ``order``.
@@ -58,7 +53,7 @@ def sequence_key(
     The key column comes first.
     """
     columns = df.columns
-    if bounded is True:
+    if bounded:
         numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
         return df.select(numbered.alias(key), *columns)
 
@@ -66,10 +61,6 @@ def sequence_key(
     # input is materialized first rather than computed for the sample and
     # again for the shuffle.
     df = reliable_checkpoint(df)
-    if bounded is None and df.count() <= SINGLE_TASK_ROWS:
-        numbered = F.row_number().over(Window.orderBy(*order)).cast("long")
-        return df.select(numbered.alias(key), *columns)
-
     n = partitions or _range_count(df)
     tiebreak = "__tiebreak"
     position = "__position"
@@ -103,22 +94,21 @@ def running_total(
     weight: str,
     name: str,
     *,
-    bounded: bool | None = None,
+    bounded: bool = False,
     partitions: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``name``: the sum of ``weight`` over all rows up to this one by ``order``.
 
     Rows that tie on ``order`` are summed in any order among themselves.
-    Small inputs (see ``sequence_key``) use one ordered window; larger ones
-    are range-partitioned and checkpointed, summed inside each range, and
+    Inputs declared ``bounded`` use one ordered window; all others are
+    range-partitioned and checkpointed, summed inside each range, and
     offset by the totals of all earlier ranges.
     """
     upto = Window.unboundedPreceding
-    if bounded is not True:
-        df = reliable_checkpoint(df)
-    if bounded is True or (bounded is None and df.count() <= SINGLE_TASK_ROWS):
+    if bounded:
         return df.withColumn(name, F.sum(weight).over(Window.orderBy(*order).rowsBetween(upto, 0)))
 
+    df = reliable_checkpoint(df)
     n = partitions or _range_count(df)
     ranged = (
         df.withColumn("__tiebreak", F.rand(11))

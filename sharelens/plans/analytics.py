@@ -256,10 +256,9 @@ def product_share_trend(fact: DataFrame) -> DataFrame:
         .agg(total(segment_revenue("focal")).alias("focal_revenue"), total("revenue").alias("market_revenue"))
         .withColumn("focal_share_pct", percent("focal_revenue", "market_revenue", default=0.0))
     )
-    previous = monthly.select(
-        "product_id", F.add_months("month", 1).alias("month"), F.col("focal_share_pct").alias("prev_share_pct")
-    )
-    return monthly.join(previous, ["product_id", "month"], "left").select(
+    last = Window.partitionBy("product_id").orderBy("month")
+    follows = F.lag("month").over(last) == F.add_months("month", -1)
+    return monthly.withColumn("prev_share_pct", F.when(follows, F.lag("focal_share_pct").over(last))).select(
         "product_id",
         "month",
         "focal_revenue",
@@ -270,6 +269,47 @@ def product_share_trend(fact: DataFrame) -> DataFrame:
     )
 
 
+def store_share_trend(fact: DataFrame) -> DataFrame:
+    """Monthly focal share per store with the change from the calendar month before.
+
+    The month before is the store's last row, if it is exactly one month older.
+    """
+    monthly = (
+        fact.where(F.col("sale_date").isNotNull())
+        .groupBy("store_key", "store_id", month_start("sale_date").alias("month"))
+        .agg(total(segment_revenue("focal")).alias("focal_revenue"), total("revenue").alias("market_revenue"))
+        .withColumn("focal_share_pct", percent("focal_revenue", "market_revenue"))
+    )
+    last = Window.partitionBy("store_key").orderBy("month")
+    follows = F.lag("month").over(last) == F.add_months("month", -1)
+    return monthly.withColumn("prev_share_pct", F.when(follows, F.lag("focal_share_pct").over(last))).select(
+        "store_key",
+        "store_id",
+        "month",
+        "focal_revenue",
+        "market_revenue",
+        "focal_share_pct",
+        "prev_share_pct",
+        (F.col("focal_share_pct") - F.col("prev_share_pct")).alias("share_change_pp"),
+    )
+
+
+def territory_category_share(fact: DataFrame, territories: DataFrame) -> DataFrame:
+    """Revenue split and focal share per territory and product category (unknown products: null)."""
+    sums = fact.groupBy("territory_key", "category").agg(F.count(F.lit(1)).alias("lines"), *split_sums())
+    return sums.join(territories.select("territory_key", "territory"), "territory_key", "left").select(
+        "territory_key",
+        "territory",
+        "category",
+        "lines",
+        "focal_revenue",
+        "chain_revenue",
+        "other_revenue",
+        "market_revenue",
+        percent("focal_revenue", "market_revenue").alias("focal_share_pct"),
+    )
+
+
 def rolling_3m_share(fact: DataFrame) -> DataFrame:
     """Focal share per territory over each month and the two calendar months before.
 

@@ -106,6 +106,24 @@ def product_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def product_history_changes(history: DataFrame) -> DataFrame:
+    """Per product, how many versions changed its category or name, and when the last one took effect.
+
+    Each version is compared with the one numbered before it; two nulls are equal.
+    """
+    before = history.select(
+        "product_id", (F.col("version") + 1).alias("version"), F.col("category").alias("__category"), F.col("product_name").alias("__name")
+    )
+    compared = history.join(before.withColumn("__later", F.lit(True)), ["product_id", "version"], "left")
+    category = F.col("__later") & ~F.col("category").eqNullSafe(F.col("__category"))
+    name = F.col("__later") & ~F.col("product_name").eqNullSafe(F.col("__name"))
+    return compared.groupBy("product_id").agg(
+        F.count_if(category).alias("category_changes"),
+        F.count_if(name).alias("name_changes"),
+        F.max(F.when(category | name, F.col("valid_from"))).alias("last_change_at"),
+    )
+
+
 def product_current_snapshot(history: DataFrame) -> DataFrame:
     """The current version of every product that still has one, with its version count."""
     counts = history.groupBy("product_id").agg(F.count(F.lit(1)).cast("int").alias("versions"))

@@ -1,8 +1,9 @@
 """The layered batch build: raw files to staging, star schema and dashboard tables.
 
 Tables are Parquet folders under one root: ``<root>/<layer>/<table>``. Each
-build writes its tables into new ``run_id=<id>`` folders and readers take a
-table's newest run, so a rerun replaces every table for its readers without
+build writes its tables into new ``run_id=<id>`` folders and records the run
+when all are written; readers take every table of a layer at its newest
+recorded run, so a rerun replaces every table for its readers without
 deleting anything, and a build stopped halfway leaves the previous tables
 readable. Rows written are counted by ``DataFrame.observe`` during the write
 rather than by a second read. Every layer reads the previous layer from
@@ -16,6 +17,7 @@ import warnings
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,10 @@ GOLD = (
 )
 
 
+# Beside a layer's tables: the runs whose tables were all written.
+FINISHED = "finished_runs"
+
+
 class LayerFailed(RuntimeError):
     """A layer of the build failed; later layers were not run."""
 
@@ -65,10 +71,17 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        """The newest run of a table."""
-        runs = spark.read.parquet(self.path(layer, table))
-        latest = runs.select(F.max("run_id")).first()[0]
-        return runs.where(F.col("run_id") == latest).drop("run_id")
+        """A table of the layer's newest finished build."""
+        finished = spark.read.schema("run_id string").parquet(self.path(layer, FINISHED))
+        return self.read_run(spark, layer, table, finished.agg(F.max("run_id")).first()[0])
+
+    def read_run(self, spark: SparkSession, layer: str, table: str, run_id: str) -> DataFrame:
+        """A table as one build wrote it."""
+        return spark.read.parquet(f"{self.path(layer, table)}/run_id={run_id}")
+
+    def finish(self, spark: SparkSession, layer: str) -> None:
+        """Show this run's tables of a layer to readers, all at once: the record is one row in one file."""
+        spark.createDataFrame([(self.run_id,)], "run_id string").coalesce(1).write.mode("append").parquet(self.path(layer, FINISHED))
 
     def write(self, df: DataFrame, layer: str, table: str, extra: dict | None = None) -> dict:
         """Write a table as this run's version; returns the observed row count
@@ -110,6 +123,7 @@ def load_staging(stores: DataFrame, products: DataFrame, sales: DataFrame, wareh
     if lost_values:
         warnings.warn(f"{lost_values} revenue values could not be read as numbers", stacklevel=2)
     results.append(("stg_sales", sales_metrics, lost_values))
+    warehouse.finish(spark, "staging")
     rows = [(name, int(m["rows"]), lost_n) for name, m, lost_n in results]
     return _report(spark, rows, "table_name string, rows_written long, lost_revenue_values long")
 
@@ -144,9 +158,10 @@ def build_silver(
     counts = {}
     for table, attr in (("dim_territory", "territories"), ("dim_store", "stores"), ("dim_product", "products")):
         counts[table] = warehouse.write(getattr(star, attr).to(SILVER_SCHEMAS[table]), "silver", table)["rows"]
-        star.use(attr, warehouse.read(spark, "silver", table))
+        star.use(attr, warehouse.read_run(spark, "silver", table, warehouse.run_id))
     fact = fact_sales(star.fact, star.loaded_at).to(SILVER_SCHEMAS["fact_sales"])
     counts["fact_sales"] = warehouse.write(fact, "silver", "fact_sales")["rows"]
+    warehouse.finish(spark, "silver")
     rows = [(t, int(counts[t])) for t in SILVER]
     return _report(spark, rows, "table_name string, row_count long")
 
@@ -177,6 +192,7 @@ def build_gold(spark: SparkSession, warehouse: Warehouse, labels: Labels = Label
         "monthly_share": lambda: gold.monthly_share(fact),
     }
     counts = {name: warehouse.write(build(), "gold", name)["rows"] for name, build in tables.items()}
+    warehouse.finish(spark, "gold")
     rows = [(t, int(counts[t])) for t in GOLD]
     return _report(spark, rows, "table_name string, row_count long")
 
@@ -220,6 +236,7 @@ def run_all_layers(
 
 # Incremental load by delivered file ---------------------------------------------
 
+LOG_SCHEMA = "file_name string, run_id string"
 INCREMENTAL_COLUMNS = (
     "store_key",
     "territory_key",
@@ -244,6 +261,12 @@ def fact_append_rows(star: Star, lines: DataFrame | None = None) -> DataFrame:
     return fact_lines(typed, star.stores, star.products).select(*INCREMENTAL_COLUMNS)
 
 
+def files_to_load(star: Star, root: str) -> DataFrame:
+    """The delivered files that the load log does not have yet, whether or not any of their lines will count."""
+    loaded = _read_or_empty(star.raw_sales.sparkSession, f"{root.rstrip('/')}/loaded_files", LOG_SCHEMA)
+    return star.raw_sales.select("file_name").distinct().join(loaded.select("file_name"), "file_name", "left_anti")
+
+
 def incremental_file_load(star: Star, root: str, max_files: int | None = None) -> DataFrame:
     """Append the sale lines of files not loaded before, then record those files.
 
@@ -257,8 +280,7 @@ def incremental_file_load(star: Star, root: str, max_files: int | None = None) -
     spark = star.raw_sales.sparkSession
     log_path = f"{root.rstrip('/')}/loaded_files"
     fact_path = f"{root.rstrip('/')}/fact"
-    loaded = _read_or_empty(spark, log_path, "file_name string, run_id string")
-    files = star.raw_sales.select("file_name").distinct().join(loaded.select("file_name"), "file_name", "left_anti")
+    files = files_to_load(star, root)
     if max_files is not None:
         files = files.orderBy("file_name").limit(max_files)
     files = reliable_checkpoint(files)
@@ -266,20 +288,18 @@ def incremental_file_load(star: Star, root: str, max_files: int | None = None) -
         run_id = new_run_id()
         lines = star.raw_sales.join(files, "file_name", "left_semi")
         fact_append_rows(star, lines).write.mode("errorifexists").parquet(f"{fact_path}/run_id={run_id}")
-        files.select("file_name", F.lit(run_id).alias("run_id")).write.mode("append").parquet(log_path)
+        # One file, so that a run is recorded with all its files or not at all.
+        files.select("file_name", F.lit(run_id).alias("run_id")).coalesce(1).write.mode("append").parquet(log_path)
     return committed_rows(spark, root)
 
 
 def committed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of the runs recorded in the load log."""
     log_path = f"{root.rstrip('/')}/loaded_files"
-    loaded = _read_or_empty(spark, log_path, "file_name string, run_id string")
+    loaded = _read_or_empty(spark, log_path, LOG_SCHEMA)
     runs = loaded.select("run_id").distinct()
-    try:
-        rows = spark.read.parquet(f"{root.rstrip('/')}/fact")
-    except Exception:
-        return spark.createDataFrame([], _incremental_schema())
-    return rows.join(F.broadcast(runs), "run_id", "left_semi").select(*INCREMENTAL_COLUMNS)
+    rows = _read_or_empty(spark, f"{root.rstrip('/')}/fact", _incremental_schema() + ", run_id string")
+    return rows.join(runs, "run_id", "left_semi").select(*INCREMENTAL_COLUMNS)
 
 
 def _incremental_schema() -> str:
@@ -291,7 +311,10 @@ def _incremental_schema() -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or no rows where nothing was written yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

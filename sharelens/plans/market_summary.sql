@@ -1,19 +1,11 @@
-WITH {{star}}, {{product_share}},
-detail AS (
-  SELECT f.revenue, f.segment, s.focal_share_pct
-  FROM fact f JOIN product_share s ON f.product_id = s.product_id
-),
-ranked AS (
-  SELECT focal_share_pct, row_number() OVER (ORDER BY focal_share_pct) AS rn, count(*) OVER () AS n
-  FROM detail
-)
+WITH {{star}}, {{product_share}}
 SELECT count(*) AS sale_count,
-       CAST(sum(revenue) AS DECIMAL(38,9)) AS market_revenue,
-       avg(focal_share_pct) AS mean_share_pct,
-       (SELECT focal_share_pct FROM ranked WHERE rn = floor((n + 1) / 2)) AS median_share_pct,
-       max(focal_share_pct) AS max_share_pct,
-       min(focal_share_pct) AS min_share_pct,
-       CAST(sum(CASE WHEN segment = 'focal' THEN revenue ELSE 0 END) AS DECIMAL(38,9)) AS focal_revenue,
-       CAST(sum(CASE WHEN segment <> 'focal' THEN revenue ELSE 0 END) AS DECIMAL(38,9)) AS competitor_revenue
-FROM detail
+       CAST(sum(f.revenue) AS DECIMAL(38,9)) AS market_revenue,
+       avg(s.focal_share_pct) AS mean_share_pct,
+       quantile_disc(s.focal_share_pct, 0.5) AS median_share_pct,
+       max(s.focal_share_pct) AS max_share_pct,
+       min(s.focal_share_pct) AS min_share_pct,
+       CAST(coalesce(sum(f.revenue) FILTER (f.segment = 'focal'), 0) AS DECIMAL(38,9)) AS focal_revenue,
+       CAST(coalesce(sum(f.revenue) FILTER (f.segment <> 'focal'), 0) AS DECIMAL(38,9)) AS competitor_revenue
+FROM fact f JOIN product_share s USING (product_id)
 HAVING count(*) > 0

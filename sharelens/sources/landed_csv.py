@@ -21,7 +21,8 @@ from sharelens.functions import MISSING_TOKENS, clean_header
 
 SALE_FIELDS = ("sale_date", "product_id", "store_id", "company", "quantity", "unit_price", "revenue")
 
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive, so that a long field needs no stack to go back over.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r'[^,"][^,]*'
 # A whole line of fields.
 LINE_PATTERN = rf"^(?:{_QUOTED}|{_PLAIN})?(?:,(?:{_QUOTED}|{_PLAIN})?)*$"

@@ -51,7 +51,7 @@ def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
     except Exception:
         return df
     if splits < want:
-        return df.repartition(want, (F.rand(29) * want).cast("int"))
+        return df.repartition(want, F.rand(29))
     return df
 
 

@@ -31,7 +31,7 @@ def test_empty_input(spark):
     assert sequence_key(df, [F.col("a")], "key").count() == 0
 
 
-def test_store_ranking_ranks_within_territory_on_both_key_paths(spark, monkeypatch):
+def test_store_ranking_ranks_within_territory(spark):
     from sharelens.operators import keys
     from sharelens.plans import analytics
 
@@ -45,9 +45,6 @@ def test_store_ranking_ranks_within_territory_on_both_key_paths(spark, monkeypat
     expected = {1: 1, 2: 2, 3: 1, 4: 2}
     got = {r.store_key: r.rank_in_territory for r in analytics.store_share_ranking(fact, stores).collect()}
     assert got == expected
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
-    got = {r.store_key: r.rank_in_territory for r in analytics.store_share_ranking(fact, stores).collect()}
-    assert got == expected
 
 
 def test_ranged_keys_match_a_plain_window_when_bounds_are_sampled(spark):
@@ -60,16 +57,15 @@ def test_ranged_keys_match_a_plain_window_when_bounds_are_sampled(spark):
     assert ranged.exceptAll(window).count() == 0 and window.exceptAll(ranged).count() == 0
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**9])
-def test_running_total_matches_window(spark, monkeypatch, single_task_rows):
+@pytest.mark.parametrize("bounded", [False, True])
+def test_running_total_matches_window(spark, bounded):
     from pyspark.sql import Window
 
     from sharelens.operators import keys
 
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", single_task_rows)
     # Many ties on the order value, one of them holding a third of the rows.
     rows = [(0.5, f"p{i}", 1) for i in range(400)] + [(float(i % 37), f"q{i}", i % 5 + 1) for i in range(800)]
     df = spark.createDataFrame(rows, "share double, pid string, lines int").repartition(4)
-    got = keys.running_total(df, [F.col("share"), F.col("pid")], "lines", "run", partitions=6)
+    got = keys.running_total(df, [F.col("share"), F.col("pid")], "lines", "run", bounded=bounded, partitions=6)
     want = df.withColumn("run", F.sum("lines").over(Window.orderBy("share", "pid").rowsBetween(Window.unboundedPreceding, 0)))
     assert {(r.pid, r.run) for r in got.collect()} == {(r.pid, r.run) for r in want.collect()}
