@@ -32,7 +32,6 @@ from pyspark.sql.types import BinaryType
 
 from sharelens.llm.common import materialize, text_slices, unique_words
 from sharelens.llm.fm_index import first_seen
-from sharelens.llm.hashing import word_hashes
 
 WINDOW = 13
 GRAM = 5
@@ -45,6 +44,21 @@ CUT_ROWS = 1_000
 BROADCAST_ROWS = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_LETTERS = np.arange(1, 257, dtype=np.uint64) * _MIX
+_LETTERS = (_LETTERS ^ _LETTERS >> np.uint64(31)) * _MIX
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A 64-bit number for each word that only routes text: different words may share one."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+    letters = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    starts, sizes = bounds[:-1] - bounds[0], np.diff(bounds)
+    powers = np.multiply.accumulate(np.full(sizes.max(), _MIX))
+    found = np.add.reduceat(_LETTERS[letters] * powers[np.arange(len(letters)) - np.repeat(starts, sizes)], starts)
+    return (found ^ found >> np.uint64(32)) * _MIX
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -81,11 +95,14 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, done = batch["id"].to_numpy(zero_copy_only=False), 0
         for part in text_slices(batch["text"]):
             words, places, starts = unique_words(part)
-            window, place, found = anchors(word_hashes(words)[places], starts)
+            window, place, found = anchors(word_keys(words)[places], starts)
             fresh = np.concatenate([[True], place[1:] != place[:-1]])[: len(place)]
             owner = np.searchsorted(starts, window[fresh], side="right") - 1
-            pairs = np.unique(np.stack([found[fresh], owner], axis=1), axis=0) if len(owner) else np.zeros((0, 2), np.int64)
-            hashes, own = pairs[:, 0], ids[done : done + len(part)][pairs[:, 1]]
+            # Owners rise with the position, so a stable sort by anchor orders pairs.
+            order = np.argsort(found[fresh], kind="stable")
+            hashes, owner = found[fresh][order], owner[order]
+            distinct = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])[: len(order)]
+            hashes, own = hashes[distinct], ids[done : done + len(part)][owner[distinct]]
             done += len(part)
             first = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
             shared = np.repeat(np.diff(np.append(np.flatnonzero(first), len(hashes))) > 1, np.diff(np.append(np.flatnonzero(first), len(hashes))))
@@ -194,7 +211,7 @@ def _stretches(texts: pa.Array, shared: pa.Array, crowded: pa.Array) -> Iterator
     that goes its own way.
     """
     words, places, starts = unique_words(texts)
-    window, place, found = anchors(word_hashes(words)[places], starts)
+    window, place, found = anchors(word_keys(words)[places], starts)
     sizes = pc.binary_length(words).to_numpy(zero_copy_only=False)[places] + 1
     bounds = np.searchsorted(window, starts)
     for i in range(len(texts)):
