@@ -70,8 +70,7 @@ class WordTokens:
         stems = pc.ascii_rtrim(words, characters=CLOSING)
         stems = pc.if_else(pc.utf8_is_alnum(pc.utf8_slice_codeunits(stems, -1)), stems, words)
         closed = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
-        cut = [w[len(s):] for w, s in zip(words.filter(closed).to_pylist(), stems.filter(closed).to_pylist())]
-        tails = pc.replace_with_mask(pa.repeat(pa.scalar("", words.type), len(words)), closed, pa.array(cut, words.type))
+        tails = cut_fronts(words, stems)
         ids, sizes = self.lookup(pa.concat_arrays([stems, tails]))
         # A word's ids are those of its stem and then those of its closing marks.
         order = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
@@ -87,27 +86,44 @@ class WordTokens:
         Words of lower-case letters pass the tokenizer's own clean-up and
         splitting unchanged, so they go straight to its vocabulary.
         """
-        plain = [w.isalpha() and w == w.lower() and is_normalized("NFC", w) for w in words]
+        plain = [w.isalpha() and w == w.lower() and (w.isascii() or is_normalized("NFC", w)) for w in words]
         others = iter(self.tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        model, letters = self.tokenizer.model, self.letters
-        return [[t.id for t in model.tokenize(w.translate(letters))] if p else next(others).ids for w, p in zip(words, plain)]
+        tokenize, letters = self.tokenizer.model.tokenize, self.letters
+        return [
+            [t.id for t in tokenize(w if w.isascii() else w.translate(letters))] if p else next(others).ids
+            for w, p in zip(words, plain)
+        ]
 
     def lookup(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids, one word after the other, and how many each has."""
         coded = words.dictionary_encode()
         if len(self.places) > KNOWN_WORDS:
             self.forget()
-        names, places = coded.dictionary.to_pylist(), self.places
-        new = [w for w in names if w not in places]
+        names = coded.dictionary.to_pylist()
+        # A word seen for the first time takes the next place.
+        first, places = len(self.places), self.places
+        known = np.fromiter([places.setdefault(w, len(places)) for w in names], np.int64, len(names))
+        new = [names[i] for i in np.flatnonzero(known >= first)]
         for i in range(0, len(new), 10_000):
             found = self.tokenize(new[i : i + 10_000])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
             self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
-        places.update(zip(new, range(len(places), len(places) + len(new))))
-        known = np.fromiter(map(places.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+        known = known[coded.indices.to_numpy()]
         return pick(self.ids, self.sizes, known), self.sizes[known]
 
 
+def cut_fronts(words: pa.Array, fronts: pa.Array) -> pa.Array:
+    """What is left of each word after the front that it begins with."""
+    sizes = [pc.binary_length(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in (words, fronts)]
+    left = sizes[0] - sizes[1]
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int64)[words.offset + 1 : words.offset + 1 + len(words)]
+    bounds = np.concatenate([[0], np.cumsum(left)])
+    places = np.repeat(ends - bounds[1:], left) + np.arange(bounds[-1])
+    rest = np.frombuffer(data or b"", np.uint8)[places]
+    return pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(bounds), pa.py_buffer(rest))
+
+
 def pick(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The runs of ``values``, which have the given sizes, in another order."""
     firsts, wanted = (np.cumsum(sizes) - sizes)[order], sizes[order]
