@@ -25,17 +25,18 @@ def _month_index(c: Column | str) -> Column:
 def monthly_share_mom(monthly: DataFrame) -> DataFrame:
     """The monthly series with the change from the calendar month before.
 
-    ``monthly`` is the monthly share table. The previous month is looked up
-    by date, so a gap gives nulls rather than comparing with an older month.
+    ``monthly`` is the monthly share table, a row for each month. The row
+    before counts only if it is exactly one month older, so a gap gives nulls.
     """
-    prev = monthly.select(
-        F.add_months("month", 1).alias("month"),
-        F.col("focal_share_pct").alias("prev_focal_share_pct"),
-        F.col("focal_revenue").alias("prev_focal_revenue"),
+    last = Window.orderBy("month")
+    follows = F.lag("month").over(last) == F.add_months("month", -1)
+    joined = monthly.select(
+        "*",
+        F.when(follows, F.lag("focal_share_pct").over(last)).alias("prev_focal_share_pct"),
+        F.when(follows, F.lag("focal_revenue").over(last)).alias("prev_focal_revenue"),
     )
-    joined = monthly.join(prev, "month", "left")
     growth = F.try_divide(
-        F.lit(100.0) * (F.col("focal_revenue") - F.col("prev_focal_revenue")).cast("double"),
+        F.lit(100.0) * (F.col("focal_revenue").cast("decimal(37,9)") - F.col("prev_focal_revenue").cast("decimal(37,9)")).cast("double"),
         F.col("prev_focal_revenue").cast("double"),
     )
     return joined.select(

@@ -59,11 +59,14 @@ def product_share(fact: DataFrame) -> DataFrame:
 
     ``product_name`` is the smallest non-null catalogue name of the id's rows;
     the share is 0 when the product's market revenue is 0. The blank id is a
-    group of its own.
+    group of its own. Rows are summed per id and name first: a minimum of
+    texts needs sorted input, and this way only the sums are sorted.
     """
+    sums = fact.groupBy("product_id", "product_name").agg(*split_sums(), F.count(F.lit(1)).alias("lines"))
+    revenues = [f"{name}_revenue" for name in (*SEGMENTS, "market")]
     return (
-        fact.groupBy("product_id")
-        .agg(F.min("product_name").alias("product_name"), *split_sums(), F.count(F.lit(1)).alias("lines"))
+        sums.groupBy("product_id")
+        .agg(F.min("product_name").alias("product_name"), *[total(r).alias(r) for r in revenues], F.sum("lines").alias("lines"))
         .withColumn("focal_share_pct", percent("focal_revenue", "market_revenue", default=0.0))
     )
 

@@ -14,10 +14,10 @@ very long feed is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharelens.functions import clean_text, day_start, month_start
+from sharelens.functions import clean_text, month_start
 from sharelens.operators.sequence import bucketed_row_number, with_neighbour
 from sharelens.settings import TOTAL_TYPE
 
@@ -26,6 +26,11 @@ def _day(ts: str):
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000))
 
 
+def _first_midnight(ts: str) -> Column:
+    """Days since 1970 of the first midnight (UTC) at or after an instant; null stays null."""
+    return F.ceil(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000))
+
+
 HISTORY_COLUMNS = ("product_id", "version", "category", "product_name", "valid_from", "valid_to", "is_current")
 
 
@@ -135,25 +140,32 @@ def product_as_of_sales(fact_lines: DataFrame, history: DataFrame) -> DataFrame:
     """Lines and revenue by month and the category each product had on the sale date.
 
     ``fact_lines`` are the typed lines the fact keeps, each once (no
-    catalogue fan-out). They are first summed per (product, date), whose
-    count is bounded by catalogue × calendar, and only then matched to the
-    version valid at the start of the sale date (midnight UTC).
+    catalogue fan-out). They are first summed per (product, date). Of the
+    versions only those that hold at some midnight (UTC) matter, at most one
+    per product and day, so a product's days and versions in order are never
+    longer than the calendar, however often it changed. Each day takes the
+    version that began last, unless that one has ended.
     """
     daily = (
         fact_lines.where(F.col("sale_date").isNotNull())
         .groupBy("product_id", "sale_date")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
-        .withColumn("__at", day_start("sale_date"))
+        .withColumn("day", F.unix_date("sale_date").cast("long"))
     )
+    begins, ends = _first_midnight("valid_from"), _first_midnight("valid_to")
     versions = history.select(
-        F.col("product_id").alias("__pid"), "category", F.col("valid_from").alias("__from"), F.col("valid_to").alias("__to")
-    )
-    valid = (
-        (F.col("product_id") == F.col("__pid"))
-        & (F.col("__from").isNull() | (F.col("__from") <= F.col("__at")))
-        & (F.col("__to").isNull() | (F.col("__to") > F.col("__at")))
+        "product_id", begins.alias("day"), F.struct("category", ends.alias("ends")).alias("version")
+    ).where(F.coalesce(F.col("day") < F.col("version.ends"), F.lit(True)))
+    # On the day a version begins it comes before the day's sales.
+    order = Window.partitionBy("product_id").orderBy(F.col("day").asc_nulls_first(), F.col("sale_date").asc_nulls_first())
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = (
+        daily.unionByName(versions, allowMissingColumns=True)
+        .withColumn("version", F.last("version", ignorenulls=True).over(upto))
+        .where(F.col("sale_date").isNotNull())
     )
-    matched = daily.join(versions, valid, "left")
-    return matched.groupBy(month_start("sale_date").alias("month"), F.col("category").alias("category_as_of")).agg(
+    holds = F.col("product_id").isNotNull() & F.coalesce(F.col("day") < F.col("version.ends"), F.lit(True))
+    category = F.when(holds, F.col("version.category"))
+    return matched.groupBy(month_start("sale_date").alias("month"), category.alias("category_as_of")).agg(
         F.sum("lines").cast("long").alias("lines"), F.sum("revenue").cast(TOTAL_TYPE).alias("revenue")
     )

@@ -291,11 +291,10 @@ def late_arrivals_report(lines: DataFrame) -> DataFrame:
 
 def company_segments(sales: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """How each raw company spelling maps to a segment, with lines and revenue."""
-    return sales.groupBy("company").agg(
-        F.first(segment("company", labels)).alias("segment"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(exact_amount("revenue")).cast(TOTAL_TYPE).alias("revenue"),
+    sums = sales.groupBy("company").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(exact_amount("revenue")).cast(TOTAL_TYPE).alias("revenue")
     )
+    return sums.select("company", segment("company", labels).alias("segment"), "lines", "revenue")
 
 
 def revenue_anomaly_flags(sales: DataFrame) -> DataFrame:
