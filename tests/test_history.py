@@ -97,3 +97,24 @@ def test_as_of_category_uses_version_valid_at_day_start(spark):
     ).selectExpr("product_id", "sale_date", "cast(revenue as decimal(23,9)) as revenue")
     got = {(r.month.month, r.category_as_of): int(r.revenue) for r in product_as_of_sales(lines, product_history(products, feed)).collect()}
     assert got == {(1, "A"): 1, (2, "B"): 2, (2, None): 4}
+
+
+def test_as_of_category_skips_versions_within_a_day_and_gaps(spark):
+    products = spark.createDataFrame([("P1", "A", "one")], "product_id string, category string, product_name string")
+    day = datetime(2024, 2, 1, tzinfo=timezone.utc)
+    hours = [timedelta(hours=h) for h in (0, 1, 2, 30, 60)]
+    feed = spark.createDataFrame(
+        [
+            (1, "P1", "B", "one", "upsert", day + hours[1]),  # replaced before any midnight
+            (2, "P1", "C", "one", "upsert", day + hours[2]),
+            (3, "P1", "C", "one", "delete", day + hours[3]),  # gone on the second day
+            (4, "P1", "D", "one", "upsert", day + hours[4]),  # back on the third
+        ],
+        UPDATE_SCHEMA,
+    )
+    lines = spark.createDataFrame(
+        [("P1", (day + timedelta(days=d)).date(), 1 << d) for d in range(4)] + [(None, day.date(), 16)],
+        "product_id string, sale_date date, revenue int",
+    ).selectExpr("product_id", "sale_date", "cast(revenue as decimal(23,9)) as revenue")
+    got = {r.category_as_of: (r.lines, int(r.revenue)) for r in product_as_of_sales(lines, product_history(products, feed)).collect()}
+    assert got == {"A": (1, 1), "C": (1, 2), None: (2, 4 + 16), "D": (1, 8)}

@@ -35,3 +35,9 @@ def test_fact_key_has_no_single_partition_window_over_rows(spark, data_dir):
     windows = [line for line in text.splitlines() if "Window [" in line]
     # The only window is the running sum over the per-range row counts.
     assert windows and all("__rows" in line for line in windows)
+
+
+def test_month_changes_read_sales_once(spark, data_dir):
+    for name in ("monthly_share_mom", "product_share_trend"):
+        text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+        assert text.count("sale_records.parquet") == 1, name
