@@ -4,9 +4,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from sharelens.llm import chat_format, decontamination, importance_sampling, language_id, packing, pseudonyms, toxicity
-from sharelens.llm.common import read_table
+from sharelens.llm.common import read_table, text_slices
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [(1, None), (2, ""), (3, " \n"), (None, "word"), (4, "twice"), (4, "twice"), (5, "123 !"), (6, "long text " * 20_000)]
@@ -29,6 +30,16 @@ def test_pieces_tile_their_sequences(documents):
     assert packing.pack(documents(), TOKENIZER).count() == 0
 
 
+def test_word_tokens_equal_the_tokenizers_own():
+    from tokenizers import Tokenizer
+
+    texts = ["", None, "a.b. 'll don't DON'T. x.,! ...", "\u00c9 cafe\u0301. \u00bd. \uff13. \u0130stanbul, \u00df! \u4e2d\u6587\u3002", "end. <|endoftext|>. 12. 3,4;", "!a a! a.", "."]
+    plain, words = Tokenizer.from_file(TOKENIZER), packing.WordTokens(TOKENIZER)
+    for _ in range(2):  # unseen words, then remembered ones
+        found = [ids.tolist() for part in text_slices(pa.array(texts)) for ids in words.encode(part)]
+        assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_best_two_fit_is_close_to_full():
     lengths = np.random.default_rng(3).integers(1, 2049, 20_000)
     sequence, _ = packing.best_two_fit(lengths, 2048)
