@@ -128,12 +128,28 @@ class Kind:
                 return text
 
 
+ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+AREA = r"(?:\(\d{2,4}\) ?|\d{2,4}[ -])"
+# Every layout has its own number of groups, so that a phone ends before a number that follows it.
+LAYOUTS = (
+    r"\+[17][ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d\d[ -]?\d\d",
+    r"\+\d{1,3}[ -]?\d{8,12}",
+    r"\+(?:4[57]|65|\d{3})[ -]\d{4}[ -]\d{4}",
+    r"\+\d{1,3}[ -]\d{4,5}[ -]\d{5,8}",
+    rf"\+\d{{1,3}}[ -]?{AREA}\d{{6,9}}",
+    rf"\+\d{{1,3}}[ -]?{AREA}\d{{2,3}}[ -]\d\d[ -]\d\d",
+    rf"\+\d{{1,3}}[ -]?{AREA}\d{{2,5}}[ -](?!{ADDRESS})\d{{2,5}}",
+)
+# Groups joined on by a hyphen, and layouts of no known plan, are taken as far as they go.
+OTHER = rf"\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?(?:[ -]?(?!{ADDRESS})\d{{2,4}}){{2,3}}|\(\d{{3}}\) ?\d{{3}}-\d{{4}}"
+PHONE = f"(?:{'|'.join(LAYOUTS)})(?!-?\\d)|(?:{OTHER})(?!\\d)"
+
 KINDS = (
     Kind("email", r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", permuted=permute_mailbox),
-    Kind("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", lambda t: all(int(x) < 256 and str(int(x)) == x for x in t.split(".")), permute_address),
+    Kind("ip_address", ADDRESS, lambda t: all(int(x) < 256 and str(int(x)) == x for x in t.split(".")), permute_address),
     Kind("date", r"\d{4}(?P<a>[-/.])\d\d(?P=a)\d\d(?!\d)|\d\d(?P<b>[-/.])\d\d(?P=b)\d{4}(?!\d)", lambda t: _day(t) is not None, permute_day),
     Kind("social_security", r"\d{3}-\d\d-\d{4}(?![-\d])", social_security),
-    Kind("phone", r"\+\d{1,3} ?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)", permuted=permute_after(r"(?:\+\d{1,3}(?=\D))?")),
+    Kind("phone", PHONE, permuted=permute_after(r"(?:\+\d{1,3}(?=\D))?")),
     Kind("card", r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)", luhn),
     Kind("account", r"\d{12,19}(?!\d)", lambda t: not luhn(t)),
     Kind("iban", r"[A-Z]{2}\d\d[A-Z0-9]{11,30}(?![A-Za-z0-9])", iban, permute_after("..")),

@@ -78,6 +78,20 @@ def test_pseudonyms_keep_format_and_can_be_undone(documents):
     assert text[1][5:-1] == text[2][3:] != values[3] and text[3] is None and text[4] == "v1.2, 7 of 9"
 
 
+def test_phones_end_before_the_next_number():
+    # Made-up personal data.
+    phones = [
+        "+1 (201) 555-0123", "(201) 555-0123", "+1 201 555 0123", "+12015550123", "+44 20 7946 0958", "+44 7911 123456", "+7 912 345-67-89",
+        "+34 612 34 56 78", "+33 612 345 678", "+45 12 34 56 78", "+65 6123 4567", "+91 98765 43210", "+55 11 91234-5678", "+90 212 345 67 89",
+    ]
+    for phone in phones:
+        alone, _ = pseudonyms.pseudonymize(phone, b"key")
+        assert alone != phone
+        address, _ = pseudonyms.pseudonymize("190.137.223.204", b"key")
+        for after, new in (("190.137.223.204", address), ("42", "42"), ("190", "190"), ("2024", "2024")):
+            assert pseudonyms.pseudonymize(f"{phone} {after}", b"key")[0] == f"{alone} {new}", (phone, after)
+
+
 def test_leaks_are_found_with_edits(spark, documents):
     item = "The quick brown fox jumps over the lazy dog while seven wizards watch from the old stone bridge."
     near = item.replace("brown", "brwn").replace("seven", "sevn").upper()
