@@ -150,8 +150,9 @@ KINDS = (
     Kind("date", r"\d{4}(?P<a>[-/.])\d\d(?P=a)\d\d(?!\d)|\d\d(?P<b>[-/.])\d\d(?P=b)\d{4}(?!\d)", lambda t: _day(t) is not None, permute_day),
     Kind("social_security", r"\d{3}-\d\d-\d{4}(?![-\d])", social_security),
     Kind("phone", PHONE, permuted=permute_after(r"(?:\+\d{1,3}(?=\D))?")),
-    Kind("card", r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)", luhn),
-    Kind("account", r"\d{12,19}(?!\d)", lambda t: not luhn(t)),
+    # Twelve digits in one run are an account, whatever number follows.
+    Kind("card", r"(?!\d{12}[ -])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)", luhn),
+    Kind("account", r"\d{12,19}(?!\d)", lambda t: len(t) == 12 or not luhn(t)),
     Kind("iban", r"[A-Z]{2}\d\d[A-Z0-9]{11,30}(?![A-Za-z0-9])", iban, permute_after("..")),
 )
 
@@ -160,9 +161,19 @@ _EXACT = [(kind, re.compile(kind.pattern)) for kind in KINDS]
 _POSSIBLE = re.compile(r"[@\d]")
 
 
+def value_at(text: str, start: int) -> tuple[Kind, str] | None:
+    """The first kind with a value at ``start`` that passes its check, and that value."""
+    for kind, pattern in _EXACT:
+        match = pattern.match(text, start)
+        if match and kind.valid(match[0]):
+            return kind, match[0]
+    return None
+
+
 def kind_of(text: str) -> Kind | None:
     """The kind of personal data that ``text`` is, if it passes that kind's check."""
-    return next((kind for kind, pattern in _EXACT if pattern.fullmatch(text) and kind.valid(text)), None)
+    found = value_at(text, 0)
+    return found[0] if found and found[1] == text else None
 
 
 def pseudonymize(text: str, key: bytes) -> tuple[str, list[dict]]:
@@ -170,14 +181,18 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, list[dict]]:
     if not _POSSIBLE.search(text):
         return text, []
     parts, found, done, size = [], [], 0, 0
-    for match in _ANY.finditer(text):
-        kind = kind_of(match[0])
-        if kind:
-            pseudonym = kind.pseudonym(match[0], key)
-            parts += [text[done : match.start()], pseudonym]
-            size += match.start() - done
+    match = _ANY.search(text)
+    while match:
+        start = match.start()
+        value = value_at(text, start)
+        if value:
+            kind, old = value
+            pseudonym = kind.pseudonym(old, key)
+            parts += [text[done:start], pseudonym]
+            size += start - done
             found.append({"kind": kind.name, "start": size, "length": len(pseudonym)})
-            size, done = size + len(pseudonym), match.end()
+            size, done = size + len(pseudonym), start + len(old)
+        match = _ANY.search(text, done if value else start + 1)
     return "".join([*parts, text[done:]]), found
 
 

@@ -92,6 +92,18 @@ def test_phones_end_before_the_next_number():
             assert pseudonyms.pseudonymize(f"{phone} {after}", b"key")[0] == f"{alone} {new}", (phone, after)
 
 
+def test_a_failed_check_hides_no_other_value():
+    # Made-up numbers; the first passes the check of payment cards.
+    for number in ("100000000008", "100000000009"):
+        alone, found = pseudonyms.pseudonymize(number, b"key")
+        assert alone != number and [f["kind"] for f in found] == ["account"]
+        for after in range(100, 130):
+            assert pseudonyms.pseudonymize(f"{number} {after}", b"key")[0] == f"{alone} {after}"
+    # Groups of four that fail the check of cards, and a card behind them.
+    card, _ = pseudonyms.pseudonymize("4111 1111 1111 1111", b"key")
+    assert pseudonyms.pseudonymize("1234 4111 1111 1111 1111", b"key")[0] == f"1234 {card}"
+
+
 def test_leaks_are_found_with_edits(spark, documents):
     item = "The quick brown fox jumps over the lazy dog while seven wizards watch from the old stone bridge."
     near = item.replace("brown", "brwn").replace("seven", "sevn").upper()
