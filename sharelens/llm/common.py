@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharelens.operators.checkpoints import checkpoint_dir
@@ -95,6 +95,30 @@ def unique_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), starts
 
 
+def evenly_drawn(docs: DataFrame, label: str, rows: int, text: str = "text", id: str = "doc_id") -> DataFrame:
+    """Columns text, label: at most ``rows`` different documents with a label, none held out.
+
+    Every label has an even share, and what rare labels leave goes to the
+    others, so that none is missing however rare it is. The labels themselves
+    must be few. Documents are drawn by a hash, so the draw repeats.
+    """
+    known = docs.where(F.col(label).isNotNull() & ~held_out(F.col(id))).select(
+        F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(id, text).alias("draw")
+    )
+    counts = known.select("label", "draw").distinct().groupBy("label").count().collect()
+    shares, left = [], rows
+    for done, (name, count) in enumerate(sorted(counts, key=lambda row: (row[1], row[0]))):
+        share = min(count, -(-left // (len(counts) - done)))
+        left -= share
+        # Hashes up to the limit hold the share with some to spare; ranks then cut it exactly.
+        part = min(1.0, (share + 6 * share**0.5 + 20) / count)
+        shares.append((name, share, min(int(part * 2**64) - 2**63, 2**63 - 1)))
+    wanted = docs.sparkSession.createDataFrame(shares, f"label {known.schema['label'].dataType.simpleString()}, share bigint, last bigint")
+    near = known.join(F.broadcast(wanted), "label").where("draw <= last").dropDuplicates(["label", "draw"])
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    return near.withColumn("rank", rank).where("rank <= share").select("text", "label")
+
+
 def labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int, id: str = "doc_id") -> DataFrame:
     """Documents to learn from with their label: at most ``rows``, none held out.
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharelens.llm.common import held_out, labelled, text_slices, unique_words
+from sharelens.llm.common import evenly_drawn, held_out, text_slices, unique_words
 from sharelens.llm.hashing import bare_words, segment_sums
 
 # The trigram tables are fitted on at most this many documents.
@@ -52,8 +52,7 @@ def trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(docs: DataFrame, text: str = "text", id: str = "doc_id") -> Model:
     """Trigram tables from the column lang of documents that are not held out."""
-    known = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), "lang")
-    rows = labelled(known, known, "lang", TRAINING_ROWS).select("text", "label").toArrow()
+    rows = evenly_drawn(docs, "lang", TRAINING_ROWS, text, id).toArrow()
     return train(rows["text"], rows["label"].to_pylist())
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from sharelens.llm import chat_format, decontamination, importance_sampling, language_id, packing, pseudonyms, toxicity
-from sharelens.llm.common import read_table, text_slices
+from sharelens.llm.common import evenly_drawn, read_table, text_slices
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [(1, None), (2, ""), (3, " \n"), (None, "word"), (4, "twice"), (4, "twice"), (5, "123 !"), (6, "long text " * 20_000)]
@@ -139,6 +139,15 @@ def test_models_on_held_out_documents(spark, data_dir):
     assert sum(r.kept == (r.quality == 1) for r in kept) >= 0.97 * len(kept)
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_ROWS", 40)
+    rows = [(i, f"common words {i}", "en") for i in range(2_000)] + [(i, f"mots rares {i}", "fr") for i in range(5_000, 5_010)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language_id.fit(docs).names == ["en", "fr"]
+    drawn = [r.label for r in evenly_drawn(docs, "lang", 40).collect()]
+    assert len(drawn) == 40 and 1 <= drawn.count("fr") <= 10
+
+
 def test_models_take_odd_rows_and_nothing_to_learn_from(spark, documents):
     labels = spark.createDataFrame([(1, 1, 1)], "doc_id bigint, quality int, toxic int").limit(0)
     docs = documents(*ODD)
