@@ -119,15 +119,17 @@ def evenly_drawn(docs: DataFrame, label: str, rows: int, text: str = "text", id:
     return near.withColumn("rank", rank).where("rank <= share").select("text", "label")
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int, id: str = "doc_id") -> DataFrame:
+def labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text", id: str = "doc_id") -> DataFrame:
     """Documents to learn from with their label: at most ``rows``, none held out.
 
     The labelled ids are drawn by a hash, so the draw repeats. That bound makes
-    them small enough to broadcast whatever the size of the tables.
+    them small enough to broadcast whatever the size of the tables. It holds
+    for the documents too, as many of them may share an id.
     """
     drawn = (
         labels.where(F.col(label).isNotNull() & ~held_out(F.col(id)))
-        .select(F.col(id).alias("labelled_id"), F.col(label).alias("label"))
+        .select(F.col(id).alias("labelled_id"), F.col(label).alias("label")).distinct()
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(rows)
     )
-    return docs.join(F.broadcast(drawn), docs[id] == drawn["labelled_id"]).drop("labelled_id")
+    found = docs.join(F.broadcast(drawn), docs[id] == drawn["labelled_id"]).drop("labelled_id")
+    return found.orderBy(F.xxhash64(id, text), "label").limit(rows)

@@ -111,7 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> Model:
         sizes = np.concatenate([[0], *(np.diff(starts) for _, starts in parts)])
         return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate([np.zeros(0, np.int64), *(b for b, _ in parts)]))
 
-    rows = labelled(docs, labels, "toxic", TRAINING_ROWS).select(buckets(F.col(text)).alias("words"), "label", "lang").toArrow()
+    rows = labelled(docs, labels, "toxic", TRAINING_ROWS, text).select(buckets(F.col(text)).alias("words"), "label", "lang").toArrow()
     return train(_lists(rows["words"]), rows["label"].to_numpy().astype(np.float32), rows["lang"].to_pylist())
 
 

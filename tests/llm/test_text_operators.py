@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from sharelens.llm import chat_format, decontamination, importance_sampling, language_id, packing, pseudonyms, toxicity
-from sharelens.llm.common import evenly_drawn, read_table, text_slices
+from sharelens.llm.common import evenly_drawn, labelled, read_table, text_slices
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [(1, None), (2, ""), (3, " \n"), (None, "word"), (4, "twice"), (4, "twice"), (5, "123 !"), (6, "long text " * 20_000)]
@@ -148,6 +148,13 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert len(drawn) == 40 and 1 <= drawn.count("fr") <= 10
 
 
+def test_repeated_ids_do_not_raise_the_bound_on_training_rows(spark):
+    docs = spark.createDataFrame([(i % 4, f"text {i}", "en") for i in range(400)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i % 4, 1) for i in range(100)], "doc_id bigint, toxic int")
+    assert labelled(docs, labels, "toxic", 30).count() == 30
+    assert evenly_drawn(docs, "lang", 30).count() == 30
+
+
 def test_models_take_odd_rows_and_nothing_to_learn_from(spark, documents):
     labels = spark.createDataFrame([(1, 1, 1)], "doc_id bigint, quality int, toxic int").limit(0)
     docs = documents(*ODD)
