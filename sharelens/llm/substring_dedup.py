@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from sharelens.llm.common import materialize, text_slices, unique_words
+from sharelens.llm.common import materialize, numbered, text_slices, unique_words
 from sharelens.llm.fm_index import first_seen
 
 WINDOW = 13
@@ -278,8 +278,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
     gives an empty result, and other columns are ignored.
     """
     last = F.lit((1 << 63) - 1)
-    own = docs.select(F.coalesce(F.col(id), last).cast("bigint").alias("id"), F.col(text).alias("text"))
-    joined = own.withColumn("text", _packed("text")).join(shared_anchors(own), "id", "left").select(F.monotonically_increasing_id().alias("row"), "id", "text", "anchors", "crowded")
+    # Anchors come back by a row's place, as many rows may share an id or have none. Should
+    # two places be equal, both rows get the anchors of both, which changes no result.
+    place = F.shiftleft("key.row.file", 36).bitwiseXOR(F.col("key.row.line"))
+    own = numbered(docs, text, id).select(place.alias("place"), F.coalesce("key.id", last).cast("bigint").alias("id"), "text")
+    shared = shared_anchors(own.select(F.col("place").alias("id"), "text")).withColumnRenamed("id", "place")
+    joined = own.withColumn("text", _packed("text")).join(shared, "place", "left").select(F.monotonically_increasing_id().alias("row"), "id", "text", "anchors", "crowded")
     cut = materialize(
         joined.mapInArrow(
             _cut, "row bigint, id bigint, n_words bigint, kept_sha256 string, text binary, "

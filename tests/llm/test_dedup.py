@@ -92,3 +92,13 @@ def test_repeated_passages_match_brute_force(documents, monkeypatch, crowded):
     found = substring_dedup.remove_repeats(documents(*rows)).collect()
     assert {r.id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == want
     assert substring_dedup.remove_repeats(documents()).count() == 0
+
+
+def test_rows_without_an_id_keep_their_own_anchors(documents, monkeypatch):
+    groups, shared_anchors = [], substring_dedup.shared_anchors
+    monkeypatch.setattr(substring_dedup, "shared_anchors", lambda docs: groups.append(shared_anchors(docs)) or groups[0])
+    texts = [" ".join(f"{i}-{j}" for j in range(20)) for i in range(5)]
+    found = substring_dedup.remove_repeats(documents(*((None, t) for t in texts * 2), (1, texts[0]))).collect()
+    assert sorted((r.id is None, r.n_removed) for r in found) == [(False, 0), *[(True, 0)] * 8, *[(True, 20)] * 2]
+    sizes = [len(r.anchors) for r in groups[0].collect()]
+    assert len(sizes) == 11 and max(sizes) <= 8
