@@ -36,9 +36,9 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents and their places in training sequences."""
+    """The tokens of all documents in pieces, and their places in training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(docs, tokenizer, with_ids=False).withColumnRenamed("id", "doc_id")
+    return packing.pack(docs, tokenizer).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

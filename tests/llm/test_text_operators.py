@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from sharelens.llm import chat_format, decontamination, importance_sampling, language_id, packing, pseudonyms, toxicity
 from sharelens.llm.common import evenly_drawn, labelled, read_table, text_slices
 
@@ -30,6 +31,11 @@ def test_pieces_tile_their_sequences(documents):
     assert packing.pack(documents(), TOKENIZER).count() == 0
 
 
+def test_prepared_documents_hold_their_tokens(spark, documents):
+    rows = corpus_pipeline.packed_documents(spark, documents((1, "some words"), (2, None)), "").collect()
+    assert {r.doc_id for r in rows} == {1, 2} and all(len(r.ids) == r.length for r in rows)
+
+
 def test_word_tokens_equal_the_tokenizers_own():
     from tokenizers import Tokenizer
 
