@@ -22,7 +22,7 @@ from sharelens.llm.common import held_out, labelled, text_slices, unique_words
 from sharelens.llm.hashing import bare_words, segment_sums, word_hashes
 
 # The classifier is fitted on at most this many labelled documents.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 12_000
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
@@ -96,7 +96,7 @@ def _blocks() -> list[tuple[tuple[int, int], slice]]:
 def text_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash bucket of every word, and where each text's words begin."""
     words, places, starts = unique_words(texts)
-    return (word_hashes(bare_words(words)) >> np.uint64(32)).astype(np.int64)[places], starts
+    return (word_hashes(bare_words(words)) >> np.uint64(32)).astype(np.uint32)[places], starts
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> Model:
@@ -105,18 +105,20 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> Model:
     Without examples of both classes every score is the share of toxic rows.
     """
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<int>")
     def buckets(texts: pa.Array) -> pa.Array:
         parts = [text_buckets(part) for part in text_slices(texts, SLICE_BYTES)]
         sizes = np.concatenate([[0], *(np.diff(starts) for _, starts in parts)])
-        return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate([np.zeros(0, np.int64), *(b for b, _ in parts)]))
+        # Sent as signed numbers of the same four bytes.
+        flat = np.concatenate([np.zeros(0, np.uint32), *(b for b, _ in parts)]).view(np.int32)
+        return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), flat)
 
     rows = labelled(docs, labels, "toxic", TRAINING_ROWS, text).select(buckets(F.col(text)).alias("words"), "label", "lang").toArrow()
     return train(_lists(rows["words"]), rows["label"].to_numpy().astype(np.float32), rows["lang"].to_pylist())
 
 
 def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [chunk[i].values.to_numpy() for chunk in column.chunks for i in range(len(chunk))]
+    return [chunk[i].values.to_numpy().view(np.uint32) for chunk in column.chunks for i in range(len(chunk))]
 
 
 def train(texts: list[np.ndarray], toxic: np.ndarray, lang: list[str | None], seed: int = 7) -> Model:
@@ -128,7 +130,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, lang: list[str | None], se
     chosen = rng.permutation(sorted(first.values())) if first else np.zeros(0, np.int64)
     texts, toxic, lang = [texts[i] for i in chosen], toxic[chosen], [lang[i] for i in chosen]
 
-    seen, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.unique(x) for x in texts)]), return_counts=True)
+    seen, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *(np.unique(x) for x in texts)]), return_counts=True)
     known = seen[counts >= MIN_DOCUMENTS]
     columns = sum(WIDTHS) * FILTERS
     model = Model(

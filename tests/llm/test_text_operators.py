@@ -145,6 +145,11 @@ def test_models_on_held_out_documents(spark, data_dir):
     assert sum(r.kept == (r.quality == 1) for r in kept) >= 0.97 * len(kept)
 
 
+def test_word_buckets_take_four_bytes():
+    buckets, starts = toxicity.text_buckets(pa.array(["two words", ""], pa.large_string()))
+    assert buckets.itemsize == 4 and starts.tolist() == [0, 2, 2]
+
+
 def test_rare_languages_are_learned(spark, monkeypatch):
     monkeypatch.setattr(language_id, "TRAINING_ROWS", 40)
     rows = [(i, f"common words {i}", "en") for i in range(2_000)] + [(i, f"mots rares {i}", "fr") for i in range(5_000, 5_010)]
