@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.llm import (
-    chat_format, decontamination, exact_dedup, importance_sampling, language_id, packing, pseudonyms, simhash_dedup,
-    substring_dedup, toxicity,
+    chat_format, decontamination, exact_dedup, filter_audit, importance_sampling, language_id, packing, pseudonyms,
+    simhash_dedup, substring_dedup, token_counts, toxicity,
 )
 from sharelens.llm.common import read_table
 
@@ -75,3 +75,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
     docs = read_table(spark, folder, "documents")
     return decontamination.find_leaks(docs, read_table(spark, folder, "benchmark")).withColumnRenamed("id", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer).withColumnRenamed("id", "doc_id")
