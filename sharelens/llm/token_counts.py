@@ -1,16 +1,14 @@
 """How many tokens each document has.
 
-Only the counts leave the tokenizer's batches. A batch holds about the same
-number of bytes whatever the lengths of its texts: long texts are cut where
-no token can span the cut, between a letter and the single space before the
-next word.
+Only the counts leave the tokenizer's batches. Texts are taken in slices of
+about equal bytes and split at white space, where no token of the tokenizer can
+span the cut. The distinct words of a slice are then encoded in batches, again
+of about equal bytes, so that neither long texts nor repeated words weigh.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 1 << 20
-PART_CHARACTERS = 1 << 16
+from sharelens.llm.common import text_slices, unique_words
 
-_BOUNDARY = re.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
+SLICE_BYTES = 8 << 20
+BATCH_BYTES = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -35,27 +33,16 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def split_text(text: str, size: int = PART_CHARACTERS) -> Iterator[str]:
-    """``text`` in parts of at least ``size`` characters, whose tokens are those of the whole."""
-    start = 0
-    while len(text) - start > size and (cut := _BOUNDARY.search(text, start + size)):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
-def balanced_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[list[int], list[str]]]:
-    """All parts of all texts in batches of about ``limit`` bytes, with the places of their texts."""
-    places, parts, size = [], [], 0
-    for place, text in enumerate(texts):
-        for part in split_text(text.as_py() or ""):
-            places.append(place)
-            parts.append(part)
-            size += len(part)
-            if size >= limit:
-                yield places, parts
-                places, parts, size = [], [], 0
-    yield places, parts
+def text_lengths(texts: pa.Array, tokenizer) -> np.ndarray:
+    """The number of tokens of each text of a slice."""
+    words, places, starts = unique_words(texts)
+    sizes = [
+        len(encoded)
+        for batch in text_slices(words, BATCH_BYTES)
+        for encoded in tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
+    ]
+    ends = np.append(0, np.cumsum(np.array(sizes, np.int64)[places]))
+    return np.diff(ends[starts])
 
 
 def count_tokens(
@@ -64,19 +51,16 @@ def count_tokens(
     """One row per document: id, n_bytes (of its UTF-8), n_tokens and over_limit (more than ``limit`` tokens).
 
     ``tokenizer`` is the path of a file of the tokenizers library, for a
-    tokenizer that begins a token at every single space or drops white space.
-    Its special strings count as one token each, and nothing is added. A null
-    or empty text has no tokens. Rows that repeat an id, or have none, are
-    counted like any other; other columns are ignored.
+    tokenizer that splits at white space and drops it. Its special strings
+    count as one token each, and nothing is added. A null or empty text has no
+    tokens. Rows that repeat an id, or have none, are counted like any other;
+    other columns are ignored, and an empty table gives an empty result.
     """
 
     @F.arrow_udf("bigint")
     def tokens(texts: pa.Array) -> pa.Array:
-        counts = np.zeros(len(texts), np.int64)
-        for places, parts in balanced_batches(texts):
-            encoded = _tokenizer(tokenizer).encode_batch_fast(parts, add_special_tokens=False)
-            np.add.at(counts, places, [len(part) for part in encoded])
-        return pa.array(counts)
+        lengths = [text_lengths(part, _tokenizer(tokenizer)) for part in text_slices(texts, SLICE_BYTES)]
+        return pa.array(np.concatenate([*lengths, np.zeros(0, np.int64)]))
 
     counted = docs.select(
         F.col(id).alias("id"), F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("bigint").alias("n_bytes"),

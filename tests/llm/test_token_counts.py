@@ -3,11 +3,13 @@
 import os
 import random
 
-from sharelens.llm.token_counts import count_tokens, split_text
+import pyarrow as pa
+
+from sharelens.llm.token_counts import count_tokens, text_lengths
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
-    None, "", " \n", "Some words.", "end<|endoftext|> of <|ENDOFTEXT|> text", "İ. café́", "it's 2024 !!!",
+    None, "", " \n", "Some words.", "end<|endoftext|> of <|ENDOFTEXT|> text", "İ. café", "it's 2024 !!!",
     "unbroken" * 30_000, "many words, it's said Été. " * 10_000, "a\n\nb  c\t" * 40_000,
 ]
 
@@ -24,13 +26,12 @@ def test_counts_equal_the_tokenizers_own(documents):
     assert len(rows) == len(TEXTS) + 2 and count_tokens(documents(), TOKENIZER).count() == 0
 
 
-def test_parts_make_up_the_text_and_its_tokens():
+def test_splitting_at_white_space_changes_no_count():
     from tokenizers import Tokenizer
 
     plain, draw = Tokenizer.from_file(TOKENIZER), random.Random(5)
-    for _ in range(300):
-        text = "".join(draw.choice(["a", "B", " ", " ", "́", ".", "'s", "İ", "\n", "7", "<|endoftext|>"]) for _ in range(60))
-        parts = list(split_text(text, 5))
-        assert "".join(parts) == text
-        tokens = [i for part in parts for i in plain.encode(part, add_special_tokens=False).ids]
-        assert tokens == plain.encode(text, add_special_tokens=False).ids
+    letters = ["a", "B", " ", " ", "́", ".", "'s", "İ", "\n", "\x1d", " ", "ͅ", "7", "<|endoftext|>"]
+    texts = ["".join(draw.choices(letters, k=60)) for _ in range(500)]
+    assert text_lengths(pa.array(texts, pa.large_string()), plain).tolist() == [
+        len(plain.encode(text, add_special_tokens=False).ids) for text in texts
+    ]
