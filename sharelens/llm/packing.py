@@ -10,10 +10,12 @@ sequence behind.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import ascii_letters, digits
 from unicodedata import is_normalized
 
 import numpy as np
@@ -28,9 +30,12 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_TASK = 200_000
 KNOWN_WORDS = 700_000
+# Larger slices repeat more of their words, which are then looked up once.
+SLICE_BYTES = 4 << 20
 
-# After a letter or digit these always begin a token of their own.
+# After one of these letters or digits, closing marks always begin a token of their own.
 CLOSING = ".,!?;:%&*$#)"
+BEFORE_CLOSING = pa.array([*ascii_letters, *digits, *"ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"], pa.large_string())
 
 
 class ByteLetters(dict):
@@ -57,6 +62,8 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.letters = Tokenizer.from_file(path), ByteLetters()
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = "|".join(re.escape(token.content) for token in added) or "$^"
         self.forget()
 
     def forget(self) -> None:
@@ -66,9 +73,11 @@ class WordTokens:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
         words, places, starts = unique_words(texts)
-        words = pc.ascii_lower(words)
+        # In lower case, a word may come to hold an added token, which counts only as it is written.
+        lowered = pc.ascii_lower(words)
+        words = pc.if_else(pc.match_substring_regex(lowered, self.added), words, lowered)
         stems = pc.ascii_rtrim(words, characters=CLOSING)
-        stems = pc.if_else(pc.utf8_is_alnum(pc.utf8_slice_codeunits(stems, -1)), stems, words)
+        stems = pc.if_else(pc.is_in(pc.utf8_slice_codeunits(stems, -1), BEFORE_CLOSING), stems, words)
         closed = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
         tails = cut_fronts(words, stems)
         ids, sizes = self.lookup(pa.concat_arrays([stems, tails]))
@@ -150,7 +159,7 @@ def tokenized_pieces(
     @F.arrow_udf(kind)
     def cut(texts: pa.Array) -> pa.Array:
         counts, starts, lengths, sums, tokens = [], [], [], [], []
-        for part in text_slices(texts):
+        for part in text_slices(texts, SLICE_BYTES):
             for ids in _word_tokens(tokenizer).encode(part):
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 begin = range(0, len(ids), capacity)
@@ -212,6 +221,20 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequence, offset
 
 
+def place_rows(rows: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row with its sequence's name and its offset there, whatever order the rows arrive in.
+
+    A task that is repeated after a loss therefore finds the same places.
+    """
+    order = np.argsort(rows)
+    rows = rows[order]
+    sequence, offset = best_two_fit(lengths[order], capacity)
+    # A sequence is named for one of its own rows, which no other task has.
+    last = np.full(sequence.max() + 1, -1, np.int64)
+    np.maximum.at(last, sequence, rows)
+    return rows, last[sequence], offset
+
+
 def tightest_pair(longest, several, least: int, room: int) -> tuple[int, int] | None:
     """The two unpacked lengths with the largest sum over ``least`` and up to ``room``."""
     best, pair, size = least, None, longest(room - 1)
@@ -247,12 +270,8 @@ def pack(
         parts = [(b["row"].to_numpy(), b["length"].to_numpy()) for b in batches if len(b)]
         if not parts:
             return
-        rows, lengths = (np.concatenate(x) for x in zip(*parts))
-        sequence, offset = best_two_fit(lengths, capacity)
-        # A sequence is named for one of its own rows, which no other task has.
-        last = np.full(sequence.max() + 1, -1, np.int64)
-        np.maximum.at(last, sequence, rows)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows, last[sequence], offset)], ["row", "sequence_id", "offset"])
+        placed = place_rows(*(np.concatenate(x) for x in zip(*parts)), capacity)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in placed], ["row", "sequence_id", "offset"])
 
     tasks = -(-pieces.count() // PIECES_PER_TASK) or 1
     placed = pieces.select("row", "length").repartition(tasks).mapInArrow(place, "row bigint, sequence_id bigint, offset bigint")

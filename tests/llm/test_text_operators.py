@@ -39,7 +39,8 @@ def test_prepared_documents_hold_their_tokens(spark, documents):
 def test_word_tokens_equal_the_tokenizers_own():
     from tokenizers import Tokenizer
 
-    texts = ["", None, "a.b. 'll don't DON'T. x.,! ...", "\u00c9 cafe\u0301. \u00bd. \uff13. \u0130stanbul, \u00df! \u4e2d\u6587\u3002", "end. <|endoftext|>. 12. 3,4;", "!a a! a.", "."]
+    texts = ["", None, "a.b. 'll don't DON'T. x.,! ...", "\u00c9 cafe\u0301. \u00bd. \uff13. \u0130stanbul, \u00df! \u4e2d\u6587\u3002", "end. <|endoftext|>. 12. 3,4;", "!a a! a.", ".",
+             "<|ENDOFTEXT|> x<|endoftext|>. <|EndOfText|>!", "\u0130. \u0130.; A\u0130, \u0958. \u0149. \u00df. \u00c9. \u00e9;"]
     plain, words = Tokenizer.from_file(TOKENIZER), packing.WordTokens(TOKENIZER)
     for _ in range(2):  # unseen words, then remembered ones
         found = [ids.tolist() for part in text_slices(pa.array(texts)) for ids in words.encode(part)]
@@ -52,6 +53,14 @@ def test_best_two_fit_is_close_to_full():
     assert np.bincount(sequence, lengths).max() <= 2048 and sequence.max() + 1 <= 1.02 * lengths.sum() / 2048
 
 
+def test_places_do_not_depend_on_the_order_of_arrival():
+    draw = np.random.default_rng(4)
+    rows, lengths, shuffled = np.arange(500), draw.integers(1, 2049, 500), draw.permutation(500)
+    one = packing.place_rows(rows, lengths, 2048)
+    other = packing.place_rows(rows[shuffled], lengths[shuffled], 2048)
+    assert all((a == b).all() for a, b in zip(one, other))
+
+
 def test_chat_events_fold_and_read_back(spark):
     # Made-up chats: an edit, a regenerated answer that drops what followed, and control strings.
     events = spark.createDataFrame(
