@@ -28,8 +28,8 @@ DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
 # Field texts that landed CSV files use for a missing value.
 MISSING_TOKENS = ("", "NA", "#N/A", "null", "NaN", "N/A", "None")
 
-# What header fields turn into column names: word breaks to '_', dots to nothing.
-HEADER_CHARACTERS = str.maketrans({" ": "_", "-": "_", "/": "_", ".": ""})
+# Characters between the words of a header field; a column name has '_' there.
+WORD_BREAKS = " -/"
 
 _DAY_MICROS = 86_400_000_000
 
@@ -143,13 +143,11 @@ def percent(part: Column | str, whole: Column | str, default: float | None = Non
     return F.coalesce(ratio, F.lit(float(default)))
 
 
-def clean_header(c: Column | str) -> Column:
+def clean_header(c: Column | str, dot: str = "") -> Column:
     """Snake-case name of a raw header field.
 
     Trims white space, lower-cases, turns each space, '-' and '/' into '_'
-    and deletes '.'; accents and repeated '_' are kept.
+    and each '.' into ``dot``; accents and repeated '_' are kept.
     """
-    kept = {old: new for old, new in HEADER_CHARACTERS.items() if new}
-    # Characters without a counterpart in the last argument are deleted.
-    matching = "".join(map(chr, [*kept, *(HEADER_CHARACTERS.keys() - kept.keys())]))
-    return F.translate(F.lower(clean_text(c)), matching, "".join(kept.values()))
+    words = F.translate(F.lower(clean_text(c)), WORD_BREAKS, "_" * len(WORD_BREAKS))
+    return F.replace(words, F.lit("."), F.lit(dot))

@@ -15,9 +15,10 @@ they wrote; call the underlying functions with your own locations instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sharelens.operators.checkpoints import scratch_dir
-from sharelens.plans import analytics, gold, history, layers, quality, reports
+from sharelens.operators.checkpoints import reliable_checkpoint, scratch_dir
+from sharelens.plans import analytics, audits, catalog, cube, gold, history, landing, layers, quality, reports
 from sharelens.plans.star import Star, fact_sales as keyed_fact
 from sharelens.plans.star import revenue_by_product as staged_revenue_by_product
 from sharelens.plans.star import typed_sale_lines as type_lines
@@ -76,23 +77,23 @@ def sales_share_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_split(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.market_split(star(spark, folder).fact)
+    return gold.market_split(star(spark, folder).market)
 
 
 def leading_product(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.leading_product(star(spark, folder).fact)
+    return gold.leading_product(star(spark, folder).market)
 
 
 def top_products_by_share(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.top_products_by_share(star(spark, folder).fact)
+    return gold.top_products_by_share(star(spark, folder).market)
 
 
 def market_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.market_summary(star(spark, folder).fact)
+    return gold.market_summary(star(spark, folder).market)
 
 
 def monthly_share(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.monthly_share(star(spark, folder).fact)
+    return gold.monthly_share(star(spark, folder).market)
 
 
 # Analytics -------------------------------------------------------------------------
@@ -103,21 +104,21 @@ def monthly_share_mom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_gap(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.price_gap(star(spark, folder).fact)
+    return analytics.price_gap(star(spark, folder).market)
 
 
 def price_gap_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.price_gap_monthly(star(spark, folder).fact)
+    return analytics.price_gap_monthly(star(spark, folder).market)
 
 
 def territory_growth_potential(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
-    return analytics.territory_growth_potential(s.fact, s.territories)
+    return analytics.territory_growth_potential(s.market, s.territories)
 
 
 def sales_by_territory_month_category(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
-    return analytics.sales_by_territory_month_category(s.fact, s.territories)
+    return analytics.sales_by_territory_month_category(s.market, s.territories)
 
 
 def territory_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +127,7 @@ def territory_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_market_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.daily_market_revenue(star(spark, folder).fact)
+    return analytics.daily_market_revenue(star(spark, folder).market)
 
 
 def store_share_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,19 +136,19 @@ def store_share_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_share_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.product_share_trend(star(spark, folder).fact)
+    return analytics.product_share_trend(star(spark, folder).market)
 
 
 def rolling_3m_share(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rolling_3m_share(star(spark, folder).fact)
+    return analytics.rolling_3m_share(star(spark, folder).market)
 
 
 def share_by_region_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.share_by_region_cluster(star(spark, folder).fact)
+    return analytics.share_by_region_cluster(star(spark, folder).market)
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.category_share(star(spark, folder).fact)
+    return analytics.category_share(star(spark, folder).market)
 
 
 def approx_distinct_stores_per_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,11 +156,11 @@ def approx_distinct_stores_per_product(spark: SparkSession, folder: str) -> Data
 
 
 def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_revenue_quantiles(star(spark, folder).fact)
+    return analytics.approx_revenue_quantiles(star(spark, folder).market)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_top_products(star(spark, folder).fact)
+    return analytics.approx_top_products(star(spark, folder).market)
 
 
 def store_share_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +169,23 @@ def store_share_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def territory_category_share(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
-    return analytics.territory_category_share(s.fact, s.territories)
+    return analytics.territory_category_share(s.market, s.territories)
+
+
+# Audits of the reported share ---------------------------------------------------------
+
+
+def share_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.share_restatements(star(spark, folder).market)
+
+
+def double_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.double_count_audit(star(spark, folder))
+
+
+def assortment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return audits.assortment_gaps(s.market, s.territories)
 
 
 # Cleaning and data quality -----------------------------------------------------------
@@ -186,10 +203,9 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the parsed sale lines and the quarantine; return the written lines."""
-    rows, rejected = landed_csv.ingest_landed_csv(read_table(spark, folder, "landing_lines"))
-    _written(rejected, "landed-quarantine")
-    return _written(rows, "landed-lines")
+    """Write the parsed sale lines and, with their reason, the rejected ones; return the good lines."""
+    parsed = _written(landed_csv.parse_lines(read_table(spark, folder, "landing_lines")), "landed-lines")
+    return landed_csv.good_lines(parsed)
 
 
 def landed_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +273,7 @@ def rejected_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_products_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unknown_products_report(star(spark, folder).fact)
+    return quality.unknown_products_report(star(spark, folder).market)
 
 
 def inactive_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +322,7 @@ def product_history_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_as_of_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
-    kept = s.lines.where(s.lines["product_id"].isNotNull()).join(s.stores.select("store_id"), "store_id")
+    kept = s.lines.where(s.lines["product_id"].isNotNull()).join(s.located_stores.select("store_id"), "store_id")
     return history.product_as_of_sales(kept, _history(spark, folder))
 
 
@@ -337,6 +353,12 @@ def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return reports.profile_numeric(_raw(spark, folder))
 
 
+def profile_star_measures(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    tables = {"dim_territory": s.territories, "dim_store": s.located_stores, "dim_product": s.products, "fact_sales": s.market}
+    return reports.profile_measures(tables)
+
+
 def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reports.profile_raw_tables(_raw(spark, folder))
 
@@ -391,15 +413,39 @@ def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     return layers.run_all_layers(raw["branches"], raw["products"], raw["sale_records"], _warehouse(spark, "warehouse"))
 
 
+def publish_catalog_tables(spark: SparkSession, folder: str, staging: str = "staging", dataset: str = "dataset") -> DataFrame:
+    """Build all layers and publish their tables by name in the session's catalog."""
+    raw, warehouse = _raw(spark, folder), _warehouse(spark, "warehouse")
+    layers.run_all_layers(raw["branches"], raw["products"], raw["sale_records"], warehouse)
+    return catalog.publish_layers(spark, warehouse, staging, dataset)
+
+
+def csv_files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all layers from the landed CSV files; return the sale detail with shares."""
+    lines = (read_table(spark, folder, name) for name in ("branch_lines", "product_lines", "landing_lines"))
+    return landing.csv_files_to_gold(*lines, _warehouse(spark, "warehouse"))
+
+
+def incremental_gold_update(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
+    """Apply the delivered files to the stored sales cube in ``runs`` updates; return the cube.
+
+    The files are listed once and dealt by a hash of their names.
+    """
+    s, root = star(spark, folder), scratch_dir(spark, "cube")
+    files = reliable_checkpoint(s.raw_sales.select("file_name").distinct())
+    for run in range(runs):
+        cube.update_cube(s, root, files.where(F.pmod(F.xxhash64("file_name"), F.lit(runs)) == run))
+    return cube.read_cube(spark, root)
+
+
 def incremental_file_load(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
-    """Load the delivered files in about ``runs`` incremental runs; return the loaded rows.
+    """Load the delivered files in ``runs`` incremental runs; return the loaded rows, equal to one full load.
 
-    Each run takes the files not yet recorded, so the loop ends when the load
-    log has every file; the result equals one full load.
+    The files are listed once and dealt by a hash of their names.
     """
     s = star(spark, folder)
     root = scratch_dir(spark, "incremental")
-    per_run = max(1, -(-layers.files_to_load(s, root).count() // max(1, runs)))
-    while not layers.files_to_load(s, root).isEmpty():
-        layers.incremental_file_load(s, root, max_files=per_run)
+    files = reliable_checkpoint(s.raw_sales.select("file_name").distinct())
+    for run in range(runs):
+        layers.incremental_file_load(s, root, files=files.where(F.pmod(F.xxhash64("file_name"), F.lit(runs)) == run))
     return layers.committed_rows(spark, root)

@@ -13,8 +13,7 @@ header_names AS (
 ),
 data_lines AS (
   SELECT d.file_name, d.line_no, d.line, d.text, n.names,
-         CASE WHEN regexp_matches(d.text, '^(?:"(?:[^"]|"")*"|[^,"][^,]*)?(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*)?)*$')
-              THEN regexp_extract_all(d.text || ',', '("(?:[^"]|"")*"|[^,"][^,]*|),', 1) END AS fields
+         regexp_extract_all(',' || d.text, ',("(?:[^"]|"")*(?:"[^,]*)?|[^,"][^,]*|)', 1) AS fields
   FROM (SELECT file_name, line_no, line, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r+$', '') AS text
         FROM landing_lines WHERE line_no > 1) d
   LEFT JOIN header_names n ON d.file_name = n.file_name
@@ -23,14 +22,14 @@ judged AS (
   SELECT *,
          CASE WHEN names IS NULL THEN 'no_header'
               WHEN text = '' THEN 'empty_line'
-              WHEN fields IS NULL THEN 'malformed_quotes'
               WHEN len(fields) <> len(names) THEN 'field_count' END AS reason
   FROM data_lines
 ),
 unquoted AS (
   SELECT file_name, line_no, names,
-         list_transform(fields, lambda f: CASE WHEN (CASE WHEN f LIKE '"%' THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END)
-                                              IN ('', 'NA', '#N/A', 'null', 'NaN', 'N/A', 'None') THEN NULL
-                                         ELSE (CASE WHEN f LIKE '"%' THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) END) AS values
+         list_transform(
+           list_transform(fields, lambda f: CASE WHEN f LIKE '"%'
+             THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_extract(f, '^"(?:[^"]|"")*"?(.*)$', 1) ELSE f END),
+           lambda f: CASE WHEN f NOT IN ('', 'NA', '#N/A', 'null', 'NaN', 'N/A', 'None') THEN f END) AS values
   FROM judged WHERE reason IS NULL
 )

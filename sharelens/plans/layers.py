@@ -70,14 +70,20 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
+    def run_path(self, layer: str, table: str, run_id: str) -> str:
+        return f"{self.path(layer, table)}/run_id={run_id}"
+
+    def newest_run(self, spark: SparkSession, layer: str) -> str:
+        """The layer's newest finished build; tables that belong together are read at one run."""
+        return spark.read.schema("run_id string").parquet(self.path(layer, FINISHED)).agg(F.max("run_id")).first()[0]
+
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        """A table of the layer's newest finished build."""
-        finished = spark.read.schema("run_id string").parquet(self.path(layer, FINISHED))
-        return self.read_run(spark, layer, table, finished.agg(F.max("run_id")).first()[0])
+        """A single table of the layer's newest finished build."""
+        return self.read_run(spark, layer, table, self.newest_run(spark, layer))
 
     def read_run(self, spark: SparkSession, layer: str, table: str, run_id: str) -> DataFrame:
         """A table as one build wrote it."""
-        return spark.read.parquet(f"{self.path(layer, table)}/run_id={run_id}")
+        return spark.read.parquet(self.run_path(layer, table, run_id))
 
     def finish(self, spark: SparkSession, layer: str) -> None:
         """Show this run's tables of a layer to readers, all at once: the record is one row in one file."""
@@ -88,7 +94,7 @@ class Warehouse:
         (and any ``extra`` metrics). An existing folder is never overwritten."""
         obs = Observation(f"{layer}.{table}.{self.run_id}")
         metrics = [F.count(F.lit(1)).alias("rows")] + [expr.alias(name) for name, expr in (extra or {}).items()]
-        target = f"{self.path(layer, table)}/run_id={self.run_id}"
+        target = self.run_path(layer, table, self.run_id)
         df.observe(obs, *metrics).write.mode("errorifexists").parquet(target)
         return obs.get
 
@@ -130,12 +136,9 @@ def load_staging(stores: DataFrame, products: DataFrame, sales: DataFrame, wareh
 
 def read_staging(spark: SparkSession, warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Staged (stores, products, sales) with sales revenue back as delivered text."""
-    sales = warehouse.read(spark, "staging", "stg_sales").drop("revenue").withColumnRenamed("revenue_text", "revenue")
-    return (
-        warehouse.read(spark, "staging", "stg_stores"),
-        warehouse.read(spark, "staging", "stg_products"),
-        sales,
-    )
+    run = warehouse.newest_run(spark, "staging")
+    stores, products, sales = (warehouse.read_run(spark, "staging", table, run) for table in STAGING)
+    return stores, products, sales.drop("revenue").withColumnRenamed("revenue_text", "revenue")
 
 
 def build_silver(
@@ -166,13 +169,6 @@ def build_silver(
     return _report(spark, rows, "table_name string, row_count long")
 
 
-def silver_fact_rows(spark: SparkSession, warehouse: Warehouse, labels: Labels = Labels()) -> DataFrame:
-    """The written fact with its segment and product name, as the dashboard tables need."""
-    fact = warehouse.read(spark, "silver", "fact_sales")
-    names = warehouse.read(spark, "silver", "dim_product").select("product_key", "product_name")
-    return fact.join(names, "product_key", "left").withColumn("segment", segment("company", labels))
-
-
 def build_gold(spark: SparkSession, warehouse: Warehouse, labels: Labels = Labels()) -> DataFrame:
     """Write the six dashboard tables from the written star schema; returns (table_name, row_count).
 
@@ -180,9 +176,11 @@ def build_gold(spark: SparkSession, warehouse: Warehouse, labels: Labels = Label
     revenue split is the same as the detail's.
     """
     warehouse = warehouse.next_run()
-    fact = silver_fact_rows(spark, warehouse, labels)
-    territories = warehouse.read(spark, "silver", "dim_territory")
-    products = warehouse.read(spark, "silver", "dim_product")
+    silver = warehouse.newest_run(spark, "silver")
+    territories, _, products, sales = (warehouse.read_run(spark, "silver", table, silver) for table in SILVER)
+    fact = sales.join(products.select("product_key", "product_name"), "product_key", "left").withColumn(
+        "segment", segment("company", labels)
+    )
     tables = {
         "sales_share_detail": lambda: gold.sales_share_detail(fact, territories, products, fact),
         "market_split": lambda: gold.market_split(fact),
@@ -261,29 +259,34 @@ def fact_append_rows(star: Star, lines: DataFrame | None = None) -> DataFrame:
     return fact_lines(typed, star.stores, star.products).select(*INCREMENTAL_COLUMNS)
 
 
-def files_to_load(star: Star, root: str) -> DataFrame:
-    """The delivered files that the load log does not have yet, whether or not any of their lines will count."""
-    loaded = _read_or_empty(star.raw_sales.sparkSession, f"{root.rstrip('/')}/loaded_files", LOG_SCHEMA)
-    return star.raw_sales.select("file_name").distinct().join(loaded.select("file_name"), "file_name", "left_anti")
+def files_to_load(star: Star, root: str, files: DataFrame | None = None) -> DataFrame:
+    """The delivered files, or those among ``files``, that the load log does not have yet.
+
+    Whether any of their lines will count does not matter.
+    """
+    loaded = read_or_empty(star.raw_sales.sparkSession, f"{root.rstrip('/')}/loaded_files", LOG_SCHEMA)
+    files = files if files is not None else star.raw_sales.select("file_name").distinct()
+    return files.join(loaded.select("file_name"), "file_name", "left_anti")
 
 
-def incremental_file_load(star: Star, root: str, max_files: int | None = None) -> DataFrame:
+def incremental_file_load(star: Star, root: str, max_files: int | None = None, files: DataFrame | None = None) -> DataFrame:
     """Append the sale lines of files not loaded before, then record those files.
 
     A run writes its rows under ``<root>/fact/run_id=<id>`` and only then
     appends its files to ``<root>/loaded_files``; readers take the rows of
     recorded runs only. A run stopped before recording leaves nothing
     visible, so its files load again next time, and a file is never loaded
-    twice. ``max_files`` bounds the files per run (by file name); repeated
-    runs load the rest. Returns every committed fact row.
+    twice. ``files`` (file_name) names the files to load, else all are;
+    ``max_files`` bounds the files per run (by file name), and repeated runs
+    load the rest. Returns every committed fact row.
     """
     spark = star.raw_sales.sparkSession
     log_path = f"{root.rstrip('/')}/loaded_files"
     fact_path = f"{root.rstrip('/')}/fact"
-    files = files_to_load(star, root)
+    new = files_to_load(star, root, files)
     if max_files is not None:
-        files = files.orderBy("file_name").limit(max_files)
-    files = reliable_checkpoint(files)
+        new = new.orderBy("file_name").limit(max_files)
+    files = reliable_checkpoint(new)
     if not files.isEmpty():
         run_id = new_run_id()
         lines = star.raw_sales.join(files, "file_name", "left_semi")
@@ -296,9 +299,9 @@ def incremental_file_load(star: Star, root: str, max_files: int | None = None) -
 def committed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of the runs recorded in the load log."""
     log_path = f"{root.rstrip('/')}/loaded_files"
-    loaded = _read_or_empty(spark, log_path, LOG_SCHEMA)
+    loaded = read_or_empty(spark, log_path, LOG_SCHEMA)
     runs = loaded.select("run_id").distinct()
-    rows = _read_or_empty(spark, f"{root.rstrip('/')}/fact", _incremental_schema() + ", run_id string")
+    rows = read_or_empty(spark, f"{root.rstrip('/')}/fact", _incremental_schema() + ", run_id string")
     return rows.join(runs, "run_id", "left_semi").select(*INCREMENTAL_COLUMNS)
 
 
@@ -310,7 +313,7 @@ def _incremental_schema() -> str:
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or no rows where nothing was written yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -35,11 +35,11 @@ def run_timestamp(run_ts: datetime | None = None) -> Column:
     return F.lit(ts).cast("timestamp")
 
 
-def typed_sale_lines(sales: DataFrame, labels: Labels = Labels()) -> DataFrame:
+def typed_sale_lines(sales: DataFrame, labels: Labels = Labels(), keep: tuple[str, ...] = SOURCE_FIELDS) -> DataFrame:
     """Every staged sale line, typed: trimmed keys, parsed date, exact numbers, segment.
 
     Repeats are kept. Invalid numbers become 0 and ``line_amount`` is
-    quantity × unit price.
+    quantity × unit price. The columns in ``keep`` stay as they are.
     """
     quantity = exact_amount("quantity")
     unit_price = exact_amount("unit_price")
@@ -55,7 +55,7 @@ def typed_sale_lines(sales: DataFrame, labels: Labels = Labels()) -> DataFrame:
             "line_amount"
         ),
         segment("company", labels).alias("segment"),
-        *SOURCE_FIELDS,
+        *keep,
     )
 
 
@@ -76,22 +76,28 @@ def _first_non_empty(c: str) -> Column:
     return F.min(F.when(text != "", text)).alias(c)
 
 
-def dim_store(stores: DataFrame, territories: DataFrame, run_ts: Column | None = None) -> DataFrame:
+def located_stores(stores: DataFrame, territories: DataFrame) -> DataFrame:
     """One row per trimmed store id with region, cluster and territory key.
 
     Rows with a null raw id or territory are ignored. Per store the smallest
     non-empty trimmed territory, region and cluster are taken, so padded and
     repeated rows merge repeatably. Stores whose territory is not in the
-    territory dimension drop out. Keys follow (territory key, store id); the
-    store file grows with the business, so a large one gets ranged keys.
+    territory dimension drop out.
     """
     merged = (
         stores.where(F.col("store_id").isNotNull() & F.col("territory").isNotNull())
         .groupBy(clean_text("store_id").alias("store_id"))
         .agg(_first_non_empty("territory"), _first_non_empty("region"), _first_non_empty("store_cluster"))
     )
-    located = merged.join(territories.select("territory", "territory_key"), "territory")
-    keyed = sequence_key(located, [F.col("territory_key"), F.col("store_id")], "store_key")
+    return merged.join(territories.select("territory", "territory_key"), "territory").drop("territory")
+
+
+def dim_store(stores: DataFrame, territories: DataFrame, run_ts: Column | None = None) -> DataFrame:
+    """The ``located_stores``, numbered by territory key and store id.
+
+    The store file grows with the business, so a large one gets ranged keys.
+    """
+    keyed = sequence_key(located_stores(stores, territories), [F.col("territory_key"), F.col("store_id")], "store_key")
     return keyed.select(
         "store_key",
         "store_id",
@@ -159,11 +165,12 @@ def fact_lines(lines: DataFrame, stores: DataFrame, products: DataFrame) -> Data
     """Typed lines kept by the fact, with store, territory and product keys.
 
     ``lines`` are typed sale lines; ``stores`` and ``products`` are the store
-    and product dimensions. The result also carries the store's region and
+    and product dimensions; stores without keys give rows without a store
+    key. The result also carries the store's region and
     cluster and the product's category and name, which Catalyst prunes when a
     query does not use them. No sale key: aggregates read this directly.
     """
-    store_cols = stores.select("store_id", "store_key", "territory_key", "region", "store_cluster")
+    store_cols = stores.drop("loaded_at")
     product_cols = products.select("product_id", "product_key", "category", "product_name")
     kept = lines.where(F.col("product_id").isNotNull()).join(store_cols, "store_id")
     return kept.join(product_cols, "product_id", "left")
@@ -262,6 +269,16 @@ class Star:
         """Fact rows without a sale key (typed, keyed by dimensions, fanned out)."""
         return self._get("fact", lambda: fact_lines(self.lines, self.stores, self.products))
 
+    @property
+    def located_stores(self) -> DataFrame:
+        """The stores without keys."""
+        return self._get("located_stores", lambda: located_stores(self.raw_stores, self.territories))
+
+    @property
+    def market(self) -> DataFrame:
+        """Fact rows without store keys, for tables that show none: the stores need not be numbered."""
+        return self._get("market", lambda: fact_lines(self.lines, self.located_stores, self.products))
+
     @property
     def fact_sales(self) -> DataFrame:
         return self._get("fact_sales", lambda: fact_sales(self.fact, self.loaded_at))

@@ -25,6 +25,13 @@ def job_result(spark, name, folder):
     return getattr(jobs, name)(spark, folder)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cube_kept_by_file_equals_the_full_build(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    sql = expected_sql("sales_by_territory_month_category")
+    assert_same_rows(jobs.incremental_gold_update(spark, folder), duck(folder), sql)
+
+
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_expected_sql(spark, data_dir, name, scale):

@@ -15,6 +15,10 @@ LINES = [
     ("a.csv", 4, "2024-01-07,P3,F3,Own,1,9.00"),
     ("a.csv", 5, ""),
     ("a.csv", 6, '2024-01-08,P4,F4,"open,1,2,3'),
+    ("a.csv", 7, '2024-01-09,P4,F4,"Own" Ltda,1,2,"3'),
+    ("a.csv", 8, "," * 200_000),
+    ("a.csv", 9, '"' * 200_001),
+    ("lost.csv", 2, "2024-01-09,P4,F4,Own,1,2,3"),
     ("b.csv", 1, " SALE DATE ,PRODUCT ID,STORE ID,COMPANY,QUANTITY,UNIT-PRICE,REVENUE,Channel"),
     ("b.csv", 2, "2024-02-01,P5,F5,Chain,3,1.50,4.50,web"),
     ("b.csv", 3, "2024-02-02,P6,F6,None,null,N/A,NaN,store"),
@@ -37,7 +41,8 @@ def test_headers_are_cleaned_per_file(lines):
 def test_lines_are_read_by_their_header(lines):
     rows, quarantine = ingest_landed_csv(lines)
     got = {(r.file_name, r.line_no): r for r in rows.collect()}
-    assert set(got) == {("a.csv", 2), ("a.csv", 3), ("b.csv", 2), ("b.csv", 3)}
+    assert set(got) == {("a.csv", 2), ("a.csv", 3), ("a.csv", 7), ("b.csv", 2), ("b.csv", 3)}
+    assert (got[("a.csv", 7)].company, got[("a.csv", 7)].revenue) == ("Own Ltda", "3")
     first = got[("a.csv", 2)]
     assert (first.company, first.revenue, first.unit_price) == ("Pharma Ponte, Ltda", "30.00", "15.00")
     second = got[("a.csv", 3)]
@@ -51,7 +56,10 @@ def test_lines_are_read_by_their_header(lines):
     assert got[("b.csv", 2)].revenue == "4.50"
     assert (got[("b.csv", 3)].company, got[("b.csv", 3)].quantity) == (None, None)
     reasons = {(r.file_name, r.line_no): r.reason for r in quarantine.collect()}
-    assert reasons == {("a.csv", 4): "field_count", ("a.csv", 5): "empty_line", ("a.csv", 6): "malformed_quotes"}
+    assert reasons == {
+        ("a.csv", 4): "field_count", ("a.csv", 5): "empty_line", ("a.csv", 6): "field_count",
+        ("a.csv", 8): "field_count", ("a.csv", 9): "field_count", ("lost.csv", 2): "no_header",
+    }
 
 
 def test_colliding_headers_fail(spark):
