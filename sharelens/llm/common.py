@@ -119,8 +119,10 @@ def evenly_drawn(docs: DataFrame, label: str, rows: int, text: str = "text", id:
     return near.withColumn("rank", rank).where("rank <= share").select("text", "label")
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text", id: str = "doc_id") -> DataFrame:
-    """Documents to learn from with their label: at most ``rows``, none held out.
+def labelled(
+    docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text", id: str = "doc_id", **more: Column
+) -> DataFrame:
+    """Columns text, label and ``more`` of documents to learn from: at most ``rows``, none held out.
 
     The labelled ids are drawn by a hash, so the draw repeats. That bound makes
     them small enough to broadcast whatever the size of the tables. It holds
@@ -131,5 +133,6 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: st
         .select(F.col(id).alias("labelled_id"), F.col(label).alias("label")).distinct()
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(rows)
     )
-    found = docs.join(F.broadcast(drawn), docs[id] == drawn["labelled_id"]).drop("labelled_id")
-    return found.orderBy(F.xxhash64(id, text), "label").limit(rows)
+    own = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), *[value.alias(name) for name, value in more.items()])
+    found = own.join(F.broadcast(drawn), F.col("id") == F.col("labelled_id"))
+    return found.orderBy(F.xxhash64("id", "text"), "label").limit(rows).select("text", "label", *more)

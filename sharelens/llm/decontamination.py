@@ -5,7 +5,8 @@ digits reduced to single spaces. An item of n characters may differ in n /
 ``CHARACTERS_PER_EDIT`` edits. Cut into one piece more than that, at least one
 piece survives unchanged, so the exact hits of all pieces, found in one pass
 over the text, are the only places to look. There Myers' bit-parallel
-algorithm computes the edit distance to the best stretch of text.
+algorithm computes the edit distance to the best stretch of text. An item
+that is too short for an edit matches as whole words only.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHARACTERS_PER_EDIT = 20
-# Shorter items are too common to tell a leak from chance and match nothing.
-LEAST_CHARACTERS = 20
 # Items searched for at once; more are taken in blocks of this size.
 BLOCK_ITEMS = 10_000
 
@@ -61,7 +60,7 @@ class Searcher:
     def __init__(self, items: list[tuple[object, str]]) -> None:
         import ahocorasick
 
-        self.items = [(id, form) for id, text in items if len(form := plain(text or "")) >= LEAST_CHARACTERS]
+        self.items = [(id, form) for id, text in items if (form := plain(text or "")).strip()]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, form) in enumerate(self.items):
             count = len(form) // CHARACTERS_PER_EDIT + 1
@@ -123,7 +122,7 @@ def blocks(benchmark: DataFrame, text: str = "text", id: str = "item_id") -> Ite
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
     """One row per document and benchmark item in it: id, item_id, edits.
 
-    Null, empty and very short items match nothing, and neither do null texts.
+    Items without a letter or digit match nothing, and neither do null texts.
     Repeated documents and repeated items each give their own rows; an empty
     table on either side gives an empty result. Other columns are ignored.
     """

@@ -107,7 +107,7 @@ def sample(
     stay. Without documents labelled good nothing can be told apart and all
     rows stay. An empty table gives an empty result.
     """
-    good = count_ngrams(labelled(docs, labels.where(F.col(label) == 1), label, TRAINING_ROWS, text), text)
+    good = count_ngrams(labelled(docs, labels.where(F.col(label) == 1), label, TRAINING_ROWS, text, id))
     ratio = log_ratio(good, count_ngrams(docs, text)) if good.any() else np.zeros(BUCKETS)
     weighed = docs.select(F.col(id).alias("id"), *also, log_weights(docs, ratio, text).alias("log_weight"))
     uniform = (F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1 << 52)) + 0.5) / float(1 << 52)

@@ -66,7 +66,8 @@ def luhn(text: str) -> bool:
 
 def iban(text: str) -> bool:
     """Whether the check digits of a bank account number are right."""
-    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+    text = text.replace(" ", "")
+    return 15 <= len(text) <= 34 and int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
 def social_security(text: str) -> bool:
@@ -75,20 +76,32 @@ def social_security(text: str) -> bool:
 
 
 def _day(text: str) -> tuple[date, str] | None:
-    """The calendar day that a text means and its separator; None if there is none."""
+    """The calendar day that a text means and its format; None if there is none.
+
+    The month comes first only where it cannot be the day.
+    """
     sign = re.search(r"\D", text)[0]
-    parts = [int(x) for x in text.split(sign)]
-    try:
-        day = date(*parts) if len(text.split(sign)[0]) == 4 else date(parts[2], parts[1], parts[0])
-    except ValueError:
-        return None
-    return (day, sign) if 0 <= (day - FIRST_DAY).days < DAYS else None
+    for order in (["%Y", "%m", "%d"],) if text[4] == sign else (["%d", "%m", "%Y"], ["%m", "%d", "%Y"]):
+        parts = dict(zip(order, map(int, text.split(sign))))
+        try:
+            day = date(parts["%Y"], parts["%m"], parts["%d"])
+        except ValueError:
+            continue
+        return (day, sign.join(order)) if 0 <= (day - FIRST_DAY).days < DAYS else None
+    return None
 
 
 def permute_day(text: str, key: bytes, back: bool = False) -> str:
-    day, sign = _day(text)
-    moved = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, DAYS, key, back))
-    return moved.strftime(sign.join(["%Y", "%m", "%d"] if text[4] == sign else ["%d", "%m", "%Y"])).rjust(len(text), "0")
+    """Another day in the same format.
+
+    Days up to the 12th and later days are permuted among themselves, so that
+    a date can be read the same way again and is linked across formats.
+    """
+    day, form = _day(text)
+    moved = None
+    while moved is None or (moved.day > 12) != (day.day > 12):
+        moved = FIRST_DAY + timedelta(permute(((moved or day) - FIRST_DAY).days, DAYS, key, back))
+    return moved.strftime(form).rjust(len(text), "0")
 
 
 def permute_address(text: str, key: bytes, back: bool = False) -> str:
@@ -141,19 +154,22 @@ LAYOUTS = (
     rf"\+\d{{1,3}}[ -]?{AREA}\d{{2,5}}[ -](?!{ADDRESS})\d{{2,5}}",
 )
 # Groups joined on by a hyphen, and layouts of no known plan, are taken as far as they go.
-OTHER = rf"\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?(?:[ -]?(?!{ADDRESS})\d{{2,4}}){{2,3}}|\(\d{{3}}\) ?\d{{3}}-\d{{4}}"
+NATIONAL = r"\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}(?!-)|\d{3}\.\d{3}\.\d{4}(?!\.)"
+OTHER = rf"\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?(?:[ -]?(?!{ADDRESS})\d{{2,4}}){{2,3}}|{NATIONAL}"
 PHONE = f"(?:{'|'.join(LAYOUTS)})(?!-?\\d)|(?:{OTHER})(?!\\d)"
+# Country codes have one or two digits where listed here, else three.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 KINDS = (
     Kind("email", r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", permuted=permute_mailbox),
     Kind("ip_address", ADDRESS, lambda t: all(int(x) < 256 and str(int(x)) == x for x in t.split(".")), permute_address),
     Kind("date", r"\d{4}(?P<a>[-/.])\d\d(?P=a)\d\d(?!\d)|\d\d(?P<b>[-/.])\d\d(?P=b)\d{4}(?!\d)", lambda t: _day(t) is not None, permute_day),
     Kind("social_security", r"\d{3}-\d\d-\d{4}(?![-\d])", social_security),
-    Kind("phone", PHONE, permuted=permute_after(r"(?:\+\d{1,3}(?=\D))?")),
+    Kind("phone", PHONE, permuted=permute_after(f"(?:{COUNTRY})?")),
     # Twelve digits in one run are an account, whatever number follows.
-    Kind("card", r"(?!\d{12}[ -])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)", luhn),
+    Kind("card", r"(?:(?!\d{12}[ -])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)", luhn),
     Kind("account", r"\d{12,19}(?!\d)", lambda t: len(t) == 12 or not luhn(t)),
-    Kind("iban", r"[A-Z]{2}\d\d[A-Z0-9]{11,30}(?![A-Za-z0-9])", iban, permute_after("..")),
+    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", iban, permute_after("..")),
 )
 
 _ANY = re.compile(r"(?<!\w)(?<!\d[.-])(?:" + "|".join(f"(?:{kind.pattern})" for kind in KINDS) + ")")
@@ -165,8 +181,12 @@ def value_at(text: str, start: int) -> tuple[Kind, str] | None:
     """The first kind with a value at ``start`` that passes its check, and that value."""
     for kind, pattern in _EXACT:
         match = pattern.match(text, start)
-        if match and kind.valid(match[0]):
-            return kind, match[0]
+        value = match[0] if match else ""
+        while value:
+            if kind.valid(value):
+                return kind, value
+            # A spaced account may have run into the words or numbers behind it.
+            value = value.rpartition(" ")[0] if kind.name == "iban" else ""
     return None
 
 

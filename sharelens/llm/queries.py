@@ -7,6 +7,7 @@ piece of its table, whole texts included.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced, under the key in ``sharelens.pseudonym.key``."""
-    key = spark.conf.get("sharelens.pseudonym.key", "set a secret key for real data")
+    """Every document with its personal data replaced, under the key in ``sharelens.pseudonym.key``.
+
+    Without that setting every run has a key of its own that nobody knows:
+    values stay linked within the run, and no pseudonym can be undone.
+    """
+    key = spark.conf.get("sharelens.pseudonym.key", None) or token_hex(32)
     return pseudonyms.replace_personal_data(read_table(spark, folder, "documents"), key.encode()).withColumnRenamed("id", "doc_id")
 
 

@@ -20,6 +20,7 @@ by one under their own hashes, so that no shard receives them all.
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -167,7 +168,7 @@ def _digest(words: list[bytes]) -> str:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches around shared anchors; documents without any are finished here."""
+    """Each document's size, digest and stretches around shared anchors."""
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for begin in range(0, len(batch), CUT_ROWS):
@@ -184,8 +185,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     id = rows["id"][int(i)].as_py()
                     for route, start, first, size in found:
                         words = texts[i][first : first + size]
-                        name = int.from_bytes(hashlib.blake2b(words, digest_size=8).digest(), "little", signed=True)
-                        stretch = {"route": name if route is None else route, "start": start, "stretch": name, "words": None}
+                        # A window that goes its own way is told apart by all 128 bits, the route being half of them.
+                        own_way, name = struct.unpack("<qq", hashlib.blake2b(words, digest_size=16).digest())
+                        stretch = {"route": own_way if route is None else route, "start": start, "stretch": name, "words": None}
                         stretches[i].append(stretch)
                         # Of equal stretches here only that of the first document goes to the index.
                         key = stretch["route"], name
@@ -195,12 +197,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stretch["words"] = words.decode()
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows["row"], rows["id"], pa.array([t.count(b" ") + 1 if t else 0 for t in texts], pa.int64()),
-                    pa.array([None if s else hashlib.sha256(t).hexdigest() for t, s in zip(texts, stretches)], pa.string()),
-                    pa.array([t if s else None for t, s in zip(rows["text"].to_pylist(), stretches)], pa.binary()),
+                    rows["row"], rows["file"], rows["line"], rows["id"],
+                    pa.array([t.count(b" ") + 1 if t else 0 for t in texts], pa.int64()),
+                    pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary()),
                     pa.array(stretches, _STRETCHES),
                 ],
-                ["row", "id", "n_words", "kept_sha256", "text", "stretches"],
+                ["row", "file", "line", "id", "n_words", "sha256", "stretches"],
             )
 
 
@@ -281,12 +283,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
     # Anchors come back by a row's place, as many rows may share an id or have none. Should
     # two places be equal, both rows get the anchors of both, which changes no result.
     place = F.shiftleft("key.row.file", 36).bitwiseXOR(F.col("key.row.line"))
-    own = numbered(docs, text, id).select(place.alias("place"), F.coalesce("key.id", last).cast("bigint").alias("id"), "text")
+    own = numbered(docs, text, id).select("key.row.*", place.alias("place"), F.coalesce("key.id", last).cast("bigint").alias("id"), "text")
     shared = shared_anchors(own.select(F.col("place").alias("id"), "text")).withColumnRenamed("id", "place")
-    joined = own.withColumn("text", _packed("text")).join(shared, "place", "left").select(F.monotonically_increasing_id().alias("row"), "id", "text", "anchors", "crowded")
+    joined = own.withColumn("text", _packed("text")).join(shared, "place", "left").select(
+        F.monotonically_increasing_id().alias("row"), "file", "line", "id", "text", "anchors", "crowded"
+    )
     cut = materialize(
         joined.mapInArrow(
-            _cut, "row bigint, id bigint, n_words bigint, kept_sha256 string, text binary, "
+            _cut, "row bigint, file bigint, line bigint, id bigint, n_words bigint, sha256 binary, "
             "stretches array<struct<route:bigint,start:bigint,stretch:bigint,words:string>>"
         ),
         "stretches",
@@ -306,19 +310,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
     def finish(texts: pa.Array, removed: pa.Array) -> pa.Array:
         out = []
         for text, windows in zip(texts, removed):
+            if not windows.is_valid:
+                out.append((0, None))
+                continue
             words = zstandard.ZstdDecompressor().decompress(text.as_py()).split()
             gone = np.zeros(len(words) + 1, np.int64)
-            if windows.is_valid:
-                begins = np.unique(windows.values.to_numpy())
-                gone[begins] += 1
-                np.subtract.at(gone, begins + WINDOW, 1)
+            begins = np.unique(windows.values.to_numpy())
+            gone[begins] += 1
+            np.subtract.at(gone, begins + WINDOW, 1)
             stay = np.cumsum(gone)[:-1] == 0
             out.append((int((~stay).sum()), _digest([w for w, s in zip(words, stay) if s])))
         counts, digests = zip(*out) if out else ((), ())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(digests, pa.string())], ["n_removed", "kept_sha256"])
 
-    changed = cut.where("text IS NOT NULL").select("row", "id", "n_words", "text").join(removed, "row", "left").select(
-        "id", "n_words", finish("text", "removed").alias("end"), "removed"
-    ).select("id", "n_words", "end.n_removed", "end.kept_sha256", "removed")
-    same = cut.where("text IS NULL").select("id", "n_words", F.lit(0).cast("bigint").alias("n_removed"), "kept_sha256", F.lit(None).cast("array<bigint>").alias("removed"))
-    return changed.union(same).withColumn("id", F.when(F.col("id") != last, F.col("id")))
+    # Texts are read again by their place rather than written with the stretches.
+    texts = own.select("file", "line", _packed("text").alias("text"))
+    judged = cut.select("row", "file", "line", "id", "n_words", "sha256").join(removed, "row", "left").join(texts, ["file", "line"])
+    ended = judged.select("id", "n_words", "sha256", finish(F.when(F.col("removed").isNotNull(), F.col("text")), "removed").alias("end"), "removed")
+    return ended.select(
+        F.when(F.col("id") != last, F.col("id")).alias("id"), "n_words", "end.n_removed",
+        F.coalesce("end.kept_sha256", F.lower(F.hex("sha256"))).alias("kept_sha256"), "removed",
+    )

@@ -99,9 +99,10 @@ def text_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (word_hashes(bare_words(words)) >> np.uint64(32)).astype(np.uint32)[places], starts
 
 
-def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> Model:
-    """A classifier of the texts' column ``label`` 0 or 1, learned from rows that are not held out.
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", id: str = "doc_id") -> Model:
+    """A classifier of texts, learned from those labelled toxic 0 or 1 that are not held out.
 
+    Thresholds are calibrated by the column ``lang``, or for all texts alike where there is none.
     Without examples of both classes every score is the share of toxic rows.
     """
 
@@ -113,7 +114,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> Model:
         flat = np.concatenate([np.zeros(0, np.uint32), *(b for b, _ in parts)]).view(np.int32)
         return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), flat)
 
-    rows = labelled(docs, labels, "toxic", TRAINING_ROWS, text).select(buckets(F.col(text)).alias("words"), "label", "lang").toArrow()
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    rows = labelled(docs, labels, "toxic", TRAINING_ROWS, text, id, lang=lang).select(buckets("text").alias("words"), "label", "lang").toArrow()
     return train(_lists(rows["words"]), rows["label"].to_numpy().astype(np.float32), rows["lang"].to_pylist())
 
 
@@ -153,7 +155,8 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, lang: list[str | None], se
     fitted = len(rows) - len(rows) // 5
     _start_from_odds(model, rows[:fitted], toxic[:fitted])
     _descend(model, rows[:fitted], toxic[:fitted], rng)
-    _calibrate(model, rows, toxic, lang, fitted)
+    if fitted < len(rows):  # too few texts leave the thresholds as they are
+        _calibrate(model, rows, toxic, lang, fitted)
     return model
 
 
@@ -279,7 +282,7 @@ def classify(docs: DataFrame, labels: DataFrame, text: str = "text", id: str = "
     kept and not held out, an empty table gives an empty result, and other
     columns are ignored.
     """
-    model = fit(docs, labels, text)
+    model = fit(docs, labels, text, id)
     return docs.select(
         F.col(id).alias("id"), F.coalesce(held_out(F.col(id)), F.lit(False)).alias("held_out"), scores(docs, model, text).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +83,8 @@ def test_chat_events_fold_and_read_back(spark):
 
 def test_pseudonyms_keep_format_and_can_be_undone(documents):
     # Made-up personal data.
-    values = ["4111 1111 1111 1111", "2021-02-28", "31/12/1999", "+1 (201) 555-0123", "jo.doe7@example.com", "10.0.200.7", "123-45-6789"]
+    values = ["4111 1111 1111 1111", "2021-02-28", "31/12/1999", "+1 (201) 555-0123", "jo.doe7@example.com", "10.0.200.7", "123-45-6789",
+              "GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819", "02/28/2021", "3782 822463 10005", "555-123-4567", "+12015550123"]
     for value in values:
         kind = pseudonyms.kind_of(value)
         new = kind.pseudonym(value, b"key")
@@ -93,6 +95,21 @@ def test_pseudonyms_keep_format_and_can_be_undone(documents):
     assert text[1][5:-1] == text[2][3:] != values[3] and text[3] is None and text[4] == "v1.2, 7 of 9"
 
 
+def test_spellings_of_a_value_share_a_pseudonym():
+    # Made-up personal data.
+    groups = [
+        ["+1 (201) 555-0123", "+12015550123", "+1-201-555-0123"], ["GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819"],
+        ["3782 822463 10005", "378282246310005"], ["(555) 123-4567", "555-123-4567"],
+    ]
+    for spellings in groups:
+        new = {re.sub(r"\W", "", pseudonyms.pseudonymize(text, b"key")[0]) for text in spellings}
+        assert len(new) == 1 and new != {re.sub(r"\W", "", spellings[0])}
+    days = {re.sub(r"(\d+)/(\d+)/(\d+)", r"\3-\1-\2", pseudonyms.pseudonymize(d, b"key")[0]) for d in ("02/28/2021", "2021-02-28")}
+    assert len(days) == 1
+    account, _ = pseudonyms.pseudonymize("GB29 NWBK 6016 1331 9268 19", b"key")
+    assert pseudonyms.pseudonymize("GB29 NWBK 6016 1331 9268 19 FROM 2024", b"key")[0] == f"{account} FROM 2024"
+
+
 def test_phones_end_before_the_next_number():
     # Made-up personal data.
     phones = [
@@ -122,10 +139,10 @@ def test_a_failed_check_hides_no_other_value():
 def test_leaks_are_found_with_edits(spark, documents):
     item = "The quick brown fox jumps over the lazy dog while seven wizards watch from the old stone bridge."
     near = item.replace("brown", "brwn").replace("seven", "sevn").upper()
-    docs = documents((1, f"x {item} y"), (2, f"{near}!!"), (3, item[:50]), (4, None), (5, "clean text"), (5, "clean text"))
+    docs = documents((1, f"x {item} y"), (2, f"{near}!!"), (3, item[:50]), (4, None), (5, "clean text"), (5, "clean text"), (6, "a SHORT, one"), (8, "shorter"))
     items = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id bigint, text string")
-    assert {tuple(r) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 7, 0), (2, 7, 2)}
-    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items).collect()) == [3, 4, 5, 5]
+    assert {tuple(r) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 7, 0), (2, 7, 2), (6, 9, 0)}
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items).collect()) == [3, 4, 5, 5, 8]
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
@@ -182,3 +199,13 @@ def test_models_take_odd_rows_and_nothing_to_learn_from(spark, documents):
     assert {r.lang_pred for r in language_id.identify(docs).where("id IN (1, 2, 3, 5)").collect()} == {"und"}
     assert importance_sampling.keep_good(docs, labels).count() == len(ODD)
     assert importance_sampling.sample(documents(), labels).count() == 0
+
+
+def test_models_take_documents_with_clashing_columns(spark):
+    # Made-up texts; the column label has nothing to do with the labels learned from.
+    rows = [(i, "vile rotten words" if i % 2 else "kind and gentle words", "x", i) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label string, id int")
+    labels = spark.createDataFrame([(i, 1 - i % 2, i % 2) for i in range(60)], "doc_id bigint, quality int, toxic int")
+    assert {(r.id % 2, r.predicted) for r in toxicity.classify(docs, labels).collect()} == {(0, 0), (1, 1)}
+    assert importance_sampling.sample(docs, labels).count() == 60
+    assert importance_sampling.keep_good(docs, labels).columns == docs.columns
