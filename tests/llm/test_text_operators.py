@@ -203,9 +203,10 @@ def test_models_take_odd_rows_and_nothing_to_learn_from(spark, documents):
 
 def test_models_take_documents_with_clashing_columns(spark):
     # Made-up texts; the column label has nothing to do with the labels learned from.
-    rows = [(i, "vile rotten words" if i % 2 else "kind and gentle words", "x", i) for i in range(60)]
+    rows = [(i, f"vile rotten words {i}" if i % 2 else f"kind and gentle words {i}", "x", i) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, label string, id int")
     labels = spark.createDataFrame([(i, 1 - i % 2, i % 2) for i in range(60)], "doc_id bigint, quality int, toxic int")
     assert {(r.id % 2, r.predicted) for r in toxicity.classify(docs, labels).collect()} == {(0, 0), (1, 1)}
+    assert toxicity.classify(docs.limit(2), labels).count() == 2
     assert importance_sampling.sample(docs, labels).count() == 60
     assert importance_sampling.keep_good(docs, labels).columns == docs.columns
