@@ -108,11 +108,8 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
             shared = np.repeat(np.diff(np.append(np.flatnonzero(first), len(hashes))) > 1, np.diff(np.append(np.flatnonzero(first), len(hashes))))
             for rows, known in ((first, False), (shared, True)):
-                # Rows that need no check are dealt by document.
-                route = own[rows] if known else hashes[rows]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(route), pa.array(hashes[rows]), pa.array(own[rows]), pa.array(np.full(rows.sum(), known))],
-                    ["route", "anchor", "id", "known"],
+                    [pa.array(hashes[rows]), pa.array(own[rows]), pa.array(np.full(rows.sum(), known))], ["anchor", "id", "known"]
                 )
 
 
@@ -142,11 +139,10 @@ def _pairs(anchor: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
 
 def shared_anchors(docs: DataFrame) -> DataFrame:
     """For each document (id, text) with any: its anchors that another one has, and the crowded ones."""
-    rows = docs.mapInArrow(_anchor_rows, "route bigint, anchor bigint, id bigint, known boolean")
-    shared = materialize(
-        rows.repartition("route").sortWithinPartitions("known", "anchor").drop("route").mapInArrow(_shared_rows, "anchor bigint, id bigint"),
-        "anchors",
-    )
+    rows = docs.mapInArrow(_anchor_rows, "anchor bigint, id bigint, known boolean")
+    # Rows that need no check are dealt by document.
+    dealt = rows.repartition(F.when(F.col("known"), F.col("id")).otherwise(F.col("anchor")))
+    shared = materialize(dealt.sortWithinPartitions("known", "anchor").mapInArrow(_shared_rows, "anchor bigint, id bigint"), "anchors")
     crowded = shared.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
     crowded = materialize(crowded, "crowded-anchors")
     if crowded.count() <= BROADCAST_ROWS:
