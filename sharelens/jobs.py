@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.operators.checkpoints import reliable_checkpoint, scratch_dir
-from sharelens.plans import analytics, audits, catalog, cube, gold, history, landing, layers, quality, reports
+from sharelens.plans import analytics, audits, catalog, cube, dashboard, gold, history, landing, layers, quality, reports
 from sharelens.plans.star import Star, fact_sales as keyed_fact
 from sharelens.plans.star import revenue_by_product as staged_revenue_by_product
 from sharelens.plans.star import typed_sale_lines as type_lines
@@ -183,6 +183,20 @@ def double_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.double_count_audit(star(spark, folder))
 
 
+def share_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.share_change_drivers(star(spark, folder).market)
+
+
+def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dashboard_kpis(star(spark, folder).market)
+
+
+def preview_store_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the current stores with those of the landed store files, whose rejected lines are written too."""
+    parsed = _written(landed_csv.parse_lines(read_table(spark, folder, "branch_lines"), landed_csv.STORE_FIELDS), "store-lines")
+    return dashboard.preview_store_master(star(spark, folder), landed_csv.good_lines(parsed))
+
+
 def assortment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
     return audits.assortment_gaps(s.market, s.territories)

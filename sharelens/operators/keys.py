@@ -88,6 +88,33 @@ def sequence_key(
     return numbered.select(key_col.alias(key), *columns)
 
 
+def group_sequence_key(df: DataFrame, groups: Sequence[Column], order: Sequence[Column], key: str) -> DataFrame:
+    """``df`` with a long column ``key`` numbering its rows 1..N by ``groups``, then ``order``.
+
+    ``groups`` are two expressions without nulls: one with few values, such as
+    the day, and one that splits each of them into groups a task can sort,
+    such as the store. Counts per group give each group's first key and rows
+    are numbered inside their group, so no range bounds are sampled and the
+    rows are written once only, to be counted and numbered from the same copy.
+    The key column comes first.
+    """
+    columns = df.columns
+    names = ["__major", "__minor"]
+    rows = reliable_checkpoint(df.select("*", *[group.alias(name) for group, name in zip(groups, names)]))
+    counts = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = (Window.unboundedPreceding, -1)
+    majors = counts.groupBy("__major").agg(F.sum("__rows").alias("__rows")).select(
+        "__major", F.sum("__rows").over(Window.orderBy("__major").rowsBetween(*earlier)).alias("__before")
+    )
+    inside = F.sum("__rows").over(Window.partitionBy("__major").orderBy("__minor").rowsBetween(*earlier))
+    zero = F.lit(0)
+    firsts = counts.select(*names, inside.alias("__inside")).join(majors, "__major").select(
+        *names, (F.coalesce("__before", zero) + F.coalesce("__inside", zero)).alias("__first")
+    )
+    place = F.row_number().over(Window.partitionBy(*names).orderBy(*order))
+    return rows.join(firsts, names).select((F.col("__first") + place).cast("long").alias(key), *columns)
+
+
 def running_total(
     df: DataFrame,
     order: Sequence[Column],

@@ -1,8 +1,7 @@
 {{typed}},
-dim_territory AS (
-  SELECT row_number() OVER (ORDER BY territory) AS territory_key, territory
-  FROM (SELECT DISTINCT trim(territory, {{ws}}) AS territory FROM branches
-        WHERE trim(territory, {{ws}}) <> '') labels
+-- All labels in order; a territory's key is its place there.
+territory_labels AS (
+  SELECT list_sort(list_distinct(list(trim(territory, {{ws}})) FILTER (trim(territory, {{ws}}) <> ''))) AS labels FROM branches
 ),
 store_rows AS (
   SELECT trim(store_id, {{ws}}) AS store_id,
@@ -14,9 +13,9 @@ store_rows AS (
   GROUP BY trim(store_id, {{ws}})
 ),
 dim_store AS (
-  SELECT row_number() OVER (ORDER BY t.territory_key, s.store_id) AS store_key,
-         s.store_id, s.region, s.store_cluster, t.territory_key
-  FROM store_rows s JOIN dim_territory t ON s.territory = t.territory
+  SELECT row_number() OVER (ORDER BY territory, store_id) AS store_key, store_id, region, store_cluster, territory,
+         list_position((SELECT labels FROM territory_labels), territory) AS territory_key
+  FROM store_rows WHERE territory IS NOT NULL
 ),
 product_rows AS (
   SELECT trim(product_id, {{ws}}) AS product_id, trim(category, {{ws}}) AS category,
@@ -29,7 +28,7 @@ dim_product AS (
   FROM product_rows
 ),
 fact AS (
-  SELECT l.*, s.store_key, s.territory_key, s.region, s.store_cluster,
+  SELECT l.*, s.store_key, s.territory_key, s.territory, s.region, s.store_cluster,
          p.product_key, p.category, p.product_name
   FROM typed_lines l
   JOIN dim_store s ON l.store_id = s.store_id

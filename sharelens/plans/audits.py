@@ -117,3 +117,52 @@ def assortment_gaps(fact: DataFrame, territories: DataFrame) -> DataFrame:
     return gaps.join(territories.select("territory_key", "territory"), "territory_key", "left").select(
         "territory_key", "territory", "product_id", "competitor_lines", "competitor_revenue", "focal_territories"
     )
+
+
+def share_change_drivers(fact: DataFrame) -> DataFrame:
+    """Why the focal share moved since the month before, by territory.
+
+    ``within_pp`` is share won or lost inside the territory, ``mix_pp`` the
+    effect of its changed weight in the market; a month's territories add up
+    to its change of share. Only months are listed whose share and that of the
+    calendar month before are known. Everything after the first aggregate has
+    one row per month and territory.
+    """
+    sums = (
+        fact.where(F.col("sale_date").isNotNull())
+        .groupBy(month_start("sale_date").alias("month"), "territory_key")
+        .agg(total(segment_revenue("focal")).alias("focal"), total("revenue").alias("revenue"))
+    )
+    market = sums.groupBy("month").agg(total("focal").alias("all_focal"), total("revenue").alias("all_revenue"))
+    overall = market.select("month", "all_revenue", percent("all_focal", "all_revenue").alias("overall"))
+    parts = sums.join(overall, "month").select(
+        "month",
+        "territory_key",
+        F.try_divide(F.col("revenue").cast("double"), F.col("all_revenue").cast("double")).alias("weight"),
+        percent("focal", "revenue").alias("focal_share_pct"),
+        percent("focal", "all_revenue").alias("part"),
+    )
+
+    def month_later(df: DataFrame) -> DataFrame:
+        """``df`` as the month before of the month that follows."""
+        names = [c if c in ("month", "territory_key") else f"prev_{c}" for c in df.columns]
+        return df.toDF(*names).withColumn("month", F.add_months("month", 1))
+
+    shares = overall.select("month", "overall")
+    changes = shares.join(month_later(shares), "month").where(F.col("overall").isNotNull() & F.col("prev_overall").isNotNull())
+    both = parts.join(month_later(parts), ["month", "territory_key"], "full").join(changes, "month")
+    both = both.fillna(0.0, ["weight", "prev_weight", "part", "prev_part"])
+    within = F.coalesce(
+        (F.col("weight") + F.col("prev_weight")) / 2 * (F.col("focal_share_pct") - F.col("prev_focal_share_pct")), F.lit(0.0)
+    )
+    moved = (F.col("weight") - F.col("prev_weight")) * (F.col("overall") + F.col("prev_overall")) / 2
+    return both.withColumn("within_pp", within).select(
+        "month",
+        "territory_key",
+        "weight",
+        "prev_weight",
+        "focal_share_pct",
+        F.col("prev_focal_share_pct").alias("prev_share_pct"),
+        "within_pp",
+        (F.col("part") - F.col("prev_part") - F.col("within_pp") - moved).alias("mix_pp"),
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.functions import clean_text, exact_amount, parse_sale_date, segment
-from sharelens.operators.keys import sequence_key
+from sharelens.operators.keys import group_sequence_key, sequence_key
 from sharelens.settings import AMOUNT_TYPE, TOTAL_TYPE, Labels
 
 LINE_FIELDS = ("sale_date", "product_id", "store_id", "company", "quantity", "unit_price", "revenue")
@@ -213,7 +213,10 @@ def fact_sales(fact: DataFrame, run_ts: Column | None = None, extra: tuple[str,
     """
     ts = run_ts if run_ts is not None else run_timestamp()
     rows = fact.select(*[c for c in FACT_COLUMNS if c not in ("sale_key", "loaded_at")], *extra)
-    keyed = sequence_key(rows, [F.col(c).asc_nulls_first() for c in FACT_ORDER], "sale_key")
+    # No real date is as early as the number that stands for a missing one.
+    day = F.coalesce(F.unix_date("sale_date"), F.lit(-(1 << 31)))
+    within = [F.col(c).asc_nulls_first() for c in FACT_ORDER if c not in ("sale_date", "store_id")]
+    keyed = group_sequence_key(rows, [day, F.col("store_id")], within, "sale_key")
     return keyed.select(*FACT_COLUMNS[:-1], ts.alias("loaded_at"), *extra)
 
 

@@ -1,7 +1,7 @@
 WITH {{star}}
-SELECT f.territory_key, t.territory, {{split}},
+SELECT f.territory_key, f.territory, {{split}},
        {{share}} AS focal_share_pct,
        count(DISTINCT store_key) AS stores,
        count(*) AS lines
-FROM fact f LEFT JOIN dim_territory t ON f.territory_key = t.territory_key
-GROUP BY f.territory_key, t.territory
+FROM fact f
+GROUP BY f.territory_key, f.territory
