@@ -155,7 +155,7 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 @F.arrow_udf(BinaryType())
 def _packed(texts: pa.Array) -> pa.Array:
     """Words joined by single spaces and compressed, as texts cross the network twice."""
-    pack = zstandard.ZstdCompressor(3).compress
+    pack = zstandard.ZstdCompressor(6).compress
     return pa.array([pack(b" ".join((t or b"").split())) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
 
