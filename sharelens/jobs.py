@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.operators.checkpoints import reliable_checkpoint, scratch_dir
-from sharelens.plans import analytics, audits, catalog, cube, dashboard, gold, history, landing, layers, quality, reports
+from sharelens.plans import analytics, audits, catalog, cube, dashboard, gold, history, landing, layers, quality, reports, withdrawals
 from sharelens.plans.star import Star, fact_sales as keyed_fact
 from sharelens.plans.star import revenue_by_product as staged_revenue_by_product
 from sharelens.plans.star import typed_sale_lines as type_lines
@@ -463,3 +463,12 @@ def incremental_file_load(spark: SparkSession, folder: str, runs: int = 3) -> Da
     for run in range(runs):
         layers.incremental_file_load(s, root, files=files.where(F.pmod(F.xxhash64("file_name"), F.lit(runs)) == run))
     return layers.committed_rows(spark, root)
+
+
+def withdraw_sale_files(spark: SparkSession, folder: str, suffix: str = ".resend") -> DataFrame:
+    """Load every delivered file, then withdraw those whose names end in ``suffix``; return the change of share."""
+    s, fact_root, cube_root = star(spark, folder), scratch_dir(spark, "incremental"), scratch_dir(spark, "cube")
+    layers.incremental_file_load(s, fact_root)
+    cube.update_cube(s, cube_root)
+    files = layers.loaded_files(spark, fact_root).where(F.col("file_name").endswith(suffix))
+    return withdrawals.withdraw_sale_files(s, fact_root, cube_root, files)

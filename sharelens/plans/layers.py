@@ -260,13 +260,29 @@ def fact_append_rows(star: Star, lines: DataFrame | None = None) -> DataFrame:
 
 
 def files_to_load(star: Star, root: str, files: DataFrame | None = None) -> DataFrame:
-    """The delivered files, or those among ``files``, that the load log does not have yet.
+    """The delivered files, or those among ``files``, that were neither loaded yet nor withdrawn.
 
     Whether any of their lines will count does not matter.
     """
-    loaded = read_or_empty(star.raw_sales.sparkSession, f"{root.rstrip('/')}/loaded_files", LOG_SCHEMA)
+    spark = star.raw_sales.sparkSession
     files = files if files is not None else star.raw_sales.select("file_name").distinct()
-    return files.join(loaded.select("file_name"), "file_name", "left_anti")
+    new = files.join(loaded_files(spark, root).select("file_name"), "file_name", "left_anti")
+    return new.join(withdrawn_files(spark, root).select("file_name"), "file_name", "left_anti")
+
+
+def loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, run_id) of every file a finished load run took, withdrawn since or not."""
+    return read_or_empty(spark, f"{root.rstrip('/')}/loaded_files", LOG_SCHEMA)
+
+
+def withdrawn_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, run_id) of every file taken back out of the results stored under ``root``."""
+    return read_or_empty(spark, f"{root.rstrip('/')}/withdrawn_files", LOG_SCHEMA)
+
+
+def record_files(files: DataFrame, run_id: str, log_path: str) -> None:
+    """Add a run's files to a log, in one file, so that a run is recorded with all its files or not at all."""
+    files.select("file_name", F.lit(run_id).alias("run_id")).coalesce(1).write.mode("append").parquet(log_path)
 
 
 def incremental_file_load(star: Star, root: str, max_files: int | None = None, files: DataFrame | None = None) -> DataFrame:
@@ -281,7 +297,6 @@ def incremental_file_load(star: Star, root: str, max_files: int | None = None, f
     load the rest. Returns every committed fact row.
     """
     spark = star.raw_sales.sparkSession
-    log_path = f"{root.rstrip('/')}/loaded_files"
     fact_path = f"{root.rstrip('/')}/fact"
     new = files_to_load(star, root, files)
     if max_files is not None:
@@ -291,20 +306,29 @@ def incremental_file_load(star: Star, root: str, max_files: int | None = None, f
         run_id = new_run_id()
         lines = star.raw_sales.join(files, "file_name", "left_semi")
         fact_append_rows(star, lines).write.mode("errorifexists").parquet(f"{fact_path}/run_id={run_id}")
-        # One file, so that a run is recorded with all its files or not at all.
-        files.select("file_name", F.lit(run_id).alias("run_id")).coalesce(1).write.mode("append").parquet(log_path)
+        record_files(files, run_id, f"{root.rstrip('/')}/loaded_files")
     return committed_rows(spark, root)
 
 
 def committed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows of the runs recorded in the load log."""
-    log_path = f"{root.rstrip('/')}/loaded_files"
-    loaded = read_or_empty(spark, log_path, LOG_SCHEMA)
-    runs = loaded.select("run_id").distinct()
+    """Fact rows of the runs recorded in the load log, without those of withdrawn files."""
+    return recorded_rows(spark, root).join(withdrawn_files(spark, root).select("file_name"), "file_name", "left_anti").select(*INCREMENTAL_COLUMNS)
+
+
+def recorded_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of the runs recorded in the load log, those of withdrawn files too."""
+    runs = loaded_files(spark, root).select("run_id").distinct()
     rows = read_or_empty(spark, f"{root.rstrip('/')}/fact", _incremental_schema() + ", run_id string")
     return rows.join(runs, "run_id", "left_semi").select(*INCREMENTAL_COLUMNS)
 
 
+def withdraw_from_fact(spark: SparkSession, root: str, files: DataFrame) -> None:
+    """Hide the rows of ``files`` (file_name) from readers of the stored fact and keep them out of later loads."""
+    new = reliable_checkpoint(files.join(withdrawn_files(spark, root), "file_name", "left_anti"))
+    if not new.isEmpty():
+        record_files(new, new_run_id(), f"{root.rstrip('/')}/withdrawn_files")
+
+
 def _incremental_schema() -> str:
     return (
         "store_key long, territory_key long, product_key long, sale_date date, product_id string, "
