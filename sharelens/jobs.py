@@ -320,10 +320,15 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the product history, write it, and return the written table."""
+    """Build the product history, write it, and apply the same feed to the written table.
+
+    The second run must leave the history unchanged; the table it writes is returned.
+    """
     path = f"{scratch_dir(spark, 'product_history')}/product_history"
     _history(spark, folder).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    rerun = history.merge_product_updates(spark.read.parquet(path), read_table(spark, folder, "product_updates"))
+    rerun.write.mode("errorifexists").parquet(f"{path}_rerun")
+    return spark.read.parquet(f"{path}_rerun")
 
 
 def product_current_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,24 +51,45 @@ def product_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     Versions that would be valid for no time (opened and closed at the same
     instant) are dropped; ``version`` numbers the rest 1..n by ``valid_from``.
     """
-    start = initial_versions(products).select(
-        "product_id",
-        "category",
-        "product_name",
-        F.lit("upsert").alias("kind"),
-        F.lit(None).cast("timestamp").alias("changed_at"),
+    return _replay(initial_versions(products).select("product_id", "category", "product_name", *_event("upsert", F.lit(None))), updates)
+
+
+def merge_product_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """A written history with ``updates`` applied; updates it has already had change nothing.
+
+    Feeds come in order of ``changed_at``. The history does not keep updates
+    that repeated a product's content, so one that comes later than its
+    successors may hold for longer than if it had come in time.
+    """
+    content = ("product_id", "category", "product_name")
+    begins = history.select(*content, *_event("upsert", F.col("valid_from")))
+    ends = history.where(F.col("valid_to").isNotNull()).select(*content, *_event("delete", F.col("valid_to")))
+    return _replay(begins.unionByName(ends), updates)
+
+
+def _event(kind: str, at: Column) -> list[Column]:
+    """A known begin or end of a version as an event; at one instant ends come first, then begins, then the feed."""
+    return [
+        F.lit(kind).alias("kind"),
+        at.cast("timestamp").alias("changed_at"),
+        F.lit(0 if kind == "delete" else 1).alias("step"),
         F.lit(None).cast("long").alias("update_id"),
-    )
+    ]
+
+
+def _replay(start: DataFrame, updates: DataFrame) -> DataFrame:
+    """The versions that follow from the events of ``start`` and a change feed."""
     feed = updates.select(
         clean_text("product_id").alias("product_id"),
         F.col("category"),
         F.col("product_name"),
         F.lower(clean_text("change_kind")).alias("kind"),
         F.col("changed_at").cast("timestamp").alias("changed_at"),
+        F.lit(2).alias("step"),
         F.col("update_id").cast("long").alias("update_id"),
     ).where(F.col("kind").isin("upsert", "delete"))
     events = start.unionByName(feed).withColumn("__day", _day("changed_at"))
-    order = ["changed_at", "update_id"]
+    order = ["changed_at", "step", "update_id"]
 
     with_prev = with_neighbour(
         events, ["product_id"], order, "__day", ["kind", "category", "product_name"], "prev_"

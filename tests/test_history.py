@@ -4,8 +4,10 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from sharelens.plans.history import product_as_of_sales, product_current_snapshot, product_history
+from sharelens.operators.checkpoints import reliable_checkpoint
+from sharelens.plans.history import merge_product_updates, product_as_of_sales, product_current_snapshot, product_history
 
 UPDATE_SCHEMA = "update_id bigint, product_id string, category string, product_name string, change_kind string, changed_at timestamp"
 T0 = datetime(2023, 1, 1, tzinfo=timezone.utc)
@@ -82,9 +84,13 @@ def test_random_feeds_match_replay(spark, seed):
         updates.append((uid, pid, rng.choice(["A", "B", None]), rng.choice(["x", "y"]), kind, at))
     products = spark.createDataFrame(catalogue, "product_id string, category string, product_name string")
     feed = spark.createDataFrame(updates, UPDATE_SCHEMA)
-    got = as_set(product_history(products, feed))
+    history = reliable_checkpoint(product_history(products, feed))
     want = {(p, v, c, n, naive(s), naive(e), cur) for p, v, c, n, s, e, cur in replay(catalogue, updates)}
-    assert got == want
+    assert as_set(history) == want
+    assert as_set(merge_product_updates(history, feed)) == want
+    # The feed in two deliveries, the second repeating part of the first.
+    first = reliable_checkpoint(product_history(products, feed.where(F.col("changed_at") < F.lit(T0 + timedelta(hours=10)))))
+    assert as_set(merge_product_updates(first, feed.where(F.col("changed_at") >= F.lit(T0 + timedelta(hours=8))))) == want
 
 
 def test_as_of_category_uses_version_valid_at_day_start(spark):
