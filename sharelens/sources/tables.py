@@ -24,6 +24,9 @@ RAW_TABLES = ("branches", "products", "product_updates", "sale_records", "landin
 # Tables with one row per delivered line or change, which grow with the data
 # and carry the CPU-heavy parsing; the master files stay small.
 LINE_TABLES = ("sale_records", "landing_lines", "product_updates")
+# Inputs of more splits than this are never spread, however many cores there
+# are: shuffling that much data would cost more than the idle cores.
+MOST_SPLITS_SPREAD = 32
 
 
 def read_table(spark: SparkSession, folder: str, name: str, min_splits: int | None = None) -> DataFrame:
@@ -32,25 +35,24 @@ def read_table(spark: SparkSession, folder: str, name: str, min_splits: int | No
     Parquet splits by row group, so a line table stored as few large row
     groups is scanned by few tasks while the cleaning rules (regular
     expressions, casts) are CPU-bound per row. When a line table's scan
-    (see ``LINE_TABLES``) has fewer splits than
-    ``min_splits`` (the session's default parallelism unless given), its
-    rows are spread over that many partitions by a seeded random key (no
-    sort, unlike round-robin); Catalyst still prunes columns below the
-    spread. Large inputs made of many files or row groups are read as they
-    are.
+    (see ``LINE_TABLES``) has fewer splits than ``min_splits`` (the session's
+    default parallelism unless given), and no more than
+    ``MOST_SPLITS_SPREAD``, its rows are spread over that many partitions by
+    a seeded random key (no sort, unlike round-robin); Catalyst still prunes
+    columns below the spread. Larger inputs are read as they are.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return spread(df, min_splits) if name in LINE_TABLES else df
 
 
 def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
-    """``df`` spread evenly over ``min_splits`` partitions when it has fewer."""
+    """``df`` spread evenly over ``min_splits`` partitions when it has few."""
     try:
         want = min_splits or df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    if splits < want:
+    if splits < want and splits <= MOST_SPLITS_SPREAD:
         return df.repartition(want, F.rand(29))
     return df
 
