@@ -7,7 +7,7 @@ staging_counts AS (
             AND NOT (regexp_full_match(trim(revenue, {{ws}}), {{number}}) OR lower(trim(revenue, {{ws}})) IN ('inf', '-inf')))
 ),
 silver_counts AS (
-  SELECT 'silver' AS layer, 'dim_territory' AS table_name, (SELECT len(labels) FROM territory_labels) AS row_count
+  SELECT 'silver' AS layer, 'dim_territory' AS table_name, (SELECT count(DISTINCT nullif(trim(territory, {{ws}}), '')) FROM branches) AS row_count
   UNION ALL SELECT 'silver', 'dim_store', (SELECT count(*) FROM dim_store)
   UNION ALL SELECT 'silver', 'dim_product', (SELECT count(*) FROM dim_product)
   UNION ALL SELECT 'silver', 'fact_sales', (SELECT count(*) FROM fact)

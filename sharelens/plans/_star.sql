@@ -1,8 +1,4 @@
 {{typed}},
--- All labels in order; a territory's key is its place there.
-territory_labels AS (
-  SELECT list_sort(list_distinct(list(trim(territory, {{ws}})) FILTER (trim(territory, {{ws}}) <> ''))) AS labels FROM branches
-),
 store_rows AS (
   SELECT trim(store_id, {{ws}}) AS store_id,
          min(CASE WHEN trim(territory, {{ws}}) <> '' THEN trim(territory, {{ws}}) END) AS territory,
@@ -12,9 +8,10 @@ store_rows AS (
   WHERE store_id IS NOT NULL AND territory IS NOT NULL
   GROUP BY trim(store_id, {{ws}})
 ),
+-- Territory keys are not stated here: a territory's name stands in their place.
 dim_store AS (
   SELECT row_number() OVER (ORDER BY territory, store_id) AS store_key, store_id, region, store_cluster, territory,
-         list_position((SELECT labels FROM territory_labels), territory) AS territory_key
+         territory AS territory_key
   FROM store_rows WHERE territory IS NOT NULL
 ),
 product_rows AS (

@@ -6,7 +6,8 @@ a window per product where Spark aggregates and joins back), so comparing
 the two checks the rewrites. The raw tables are expected as views named
 ``branches``, ``products``, ``product_updates``, ``sale_records`` and
 ``landing_lines``. Shared rules live in fragments (``_<name>.sql``) that a
-file pulls in with ``{{name}}``.
+file pulls in with ``{{name}}``. In a column ``territory_key`` the SQL gives
+the territory's name, so look the keys up before comparing.
 """
 
 from __future__ import annotations
