@@ -164,7 +164,7 @@ def test_models_on_held_out_documents(spark, data_dir):
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     found = toxicity.classify(docs, labels).where("held_out").join(labels.withColumnRenamed("doc_id", "id"), "id").collect()
     hits = sum(r.predicted == r.toxic == 1 for r in found)
-    assert hits >= 0.6 * sum(r.toxic for r in found) and hits >= 0.8 * sum(r.predicted for r in found)
+    assert hits >= 0.8 * sum(r.toxic for r in found) and hits >= 0.9 * sum(r.predicted for r in found)
     named = language_id.identify(docs).where("held_out").join(docs.selectExpr("doc_id id", "lang"), "id").collect()
     assert sum(r.lang == r.lang_pred for r in named) >= 0.99 * len(named)
     kept = importance_sampling.sample(docs, labels).join(labels.withColumnRenamed("doc_id", "id"), "id").collect()
