@@ -1,4 +1,4 @@
-"""Every job runs on the smallest tables and returns its declared columns."""
+"""Every job runs to its end on the smallest tables; other tests check what it returns."""
 
 import inspect
 
@@ -16,5 +16,5 @@ JOBS = [
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs(spark, data_dir, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
-    rows = df.collect()
-    assert isinstance(rows, list)
+    df.collect()
+    assert len(set(df.columns)) == len(df.columns) > 0
