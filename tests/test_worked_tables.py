@@ -56,6 +56,21 @@ WORKED = {
     ],
     "share_by_region_cluster": [("East", "Premium", 70, 50, 0, 120, 58.333333), ("South", "Mixed", 30, 20, 60, 110, 27.272727)],
     "category_share": [("Care", 3, 60, 0, 20, 80, 75.0), ("Pain", 2, 30, 50, 0, 80, 37.5), (None, 3, 10, 20, 40, 70, 14.285714)],
+    "territory_category_share": [
+        (1, EAST, "Care", 1, 60, 0, 0, 60, 100.0),
+        (1, EAST, "Pain", 1, 0, 50, 0, 50, 0.0),
+        (1, EAST, None, 1, 10, 0, 0, 10, 100.0),
+        (2, SOUTH, "Care", 2, 0, 0, 20, 20, 0.0),
+        (2, SOUTH, "Pain", 1, 30, 0, 0, 30, 100.0),
+        (2, SOUTH, None, 2, 0, 20, 40, 60, 0.0),
+    ],
+    "store_share_trend": [
+        (1, "F2", JAN, 0, 50, 0.0, None, None),
+        (1, "F2", FEB, 70, 70, 100.0, 0.0, 100.0),
+        (2, "F1", JAN, 30, 50, 60.0, None, None),
+        (2, "F1", FEB, 0, 40, 0.0, 60.0, -60.0),
+        (2, "F1", MAR, 0, 0, None, 0.0, None),
+    ],
     "dedupe_stores": [
         ("F1", SOUTH, "South", "Mixed", 2, 1),
         ("F2", EAST, "East", "Premium", 2, 2),
