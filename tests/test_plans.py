@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, one scan where one suffices, no global window over fact rows."""
 
+import re
+
 from sharelens import jobs
 
 
@@ -33,8 +35,9 @@ def test_fact_key_has_no_single_partition_window_over_rows(spark, data_dir):
     keyed.collect()
     text = plan(keyed)
     windows = [line for line in text.splitlines() if "Window [" in line]
-    # The only window is the running sum over the per-range row counts.
-    assert windows and all("__rows" in line for line in windows)
+    # Rows are numbered within a day and store; only the running sum over the days' row counts spans everything.
+    whole = [line for line in windows if re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", line)]
+    assert len(windows) > len(whole) and all("sum(" in line and "__major" in line and "row_number" not in line for line in whole)
 
 
 def test_month_changes_read_sales_once(spark, data_dir):
