@@ -108,7 +108,8 @@ def leaks(items: list[tuple[object, str]], kind: str, docs: DataFrame, text: Col
             found = [[{"item_id": id, "edits": edits} for id, edits in searcher.search(t or "")] for t in texts.to_pylist()]
             yield pa.array(found, pa.list_(pa.struct([("item_id", pa.int64() if kind == "bigint" else pa.string()), ("edits", pa.int32())])))
 
-    return search(text)
+    # Were it deterministic, Spark would search twice: once more in a filter on texts without hits.
+    return search.asNondeterministic()(text)
 
 
 def blocks(benchmark: DataFrame, text: str = "text", id: str = "item_id") -> Iterator[tuple[list[tuple[object, str]], str]]:

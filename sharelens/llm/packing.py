@@ -178,7 +178,9 @@ def tokenized_pieces(
         rows = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), rows)
 
-    cuts = docs.select(F.col(id).alias("id"), cut(F.col(text)).alias("pieces"))
+    # Were it deterministic, Spark would run it a second time, in a filter on texts without pieces.
+    once = cut.asNondeterministic()
+    cuts = docs.select(F.col(id).alias("id"), once(F.col(text)).alias("pieces"))
     return cuts.select("id", F.posexplode("pieces").alias("piece", "of")).select("id", "piece", "of.*")
 
 

@@ -210,3 +210,9 @@ def test_models_take_documents_with_clashing_columns(spark):
     assert toxicity.classify(docs.limit(2), labels).count() == 2
     assert importance_sampling.sample(docs, labels).count() == 60
     assert importance_sampling.keep_good(docs, labels).columns == docs.columns
+
+
+def test_each_text_is_tokenized_and_searched_once(spark, documents):
+    docs, items = documents((1, "some words")), spark.createDataFrame([(1, "other words")], "item_id bigint, text string")
+    for found in (packing.tokenized_pieces(docs, TOKENIZER), decontamination.find_leaks(docs, items)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
