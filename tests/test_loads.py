@@ -1,9 +1,12 @@
 """Incremental loads, merges, staging and integrity limits."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from sharelens.operators.checkpoints import scratch_dir
+from sharelens.operators.dedupe import changed_keys, upsert
 from sharelens.plans import layers, quality
 from sharelens.plans.star import Star
 
@@ -53,6 +56,23 @@ def test_later_receipt_wins(spark):
     assert [r.revenue for r in merged.collect()] == ["2"]
 
 
+def test_merge_compares_only_changed_lines(spark):
+    schema = "file_name string, line_no bigint, revenue string, received_at timestamp"
+
+    def lines(*rows):
+        return spark.createDataFrame([(f, n, v, day and datetime(2024, 1, day)) for f, n, v, day in rows], schema)
+
+    keys = ["file_name", "line_no"]
+    target = lines(("a", 1, "1", 5), ("a", 2, "2", 5), ("a", 3, "3", 5), (None, 1, "4", 5), ("b", 1, "5", None), ("c", 1, "6", 5), ("c", 1, "7", 6))
+    incoming = lines(("a", 1, "1", 5), ("a", 2, "20", 4), ("a", 3, "30", 6), (None, 1, "40", 6), ("b", 1, "50", 1), ("d", 1, "8", 5), ("d", 1, "9", 6))
+    changed = changed_keys(target, incoming, keys, "received_at")
+    assert {tuple(r) for r in changed.collect()} == {("a", 3), (None, 1), ("b", 1), ("c", 1), ("d", 1)}
+    assert changed_keys(target.where("file_name = 'a'"), target.where("file_name = 'a'"), keys, "received_at").isEmpty()
+    merged = upsert(target, incoming, keys, "received_at").select("file_name", "line_no", "revenue")
+    want = [("a", 1, "1"), ("a", 2, "2"), ("a", 3, "30"), (None, 1, "40"), ("b", 1, "50"), ("c", 1, "7"), ("d", 1, "9")]
+    assert sorted(map(str, map(tuple, merged.collect()))) == sorted(map(str, want))
+
+
 def test_layers_write_thirteen_tables_and_rerun(spark):
     stores, products, sales = frames(spark)
     warehouse = layers.Warehouse(scratch_dir(spark, "layers-test"))
