@@ -23,6 +23,8 @@ SALE_LINE_SCHEMA = (
     "unit_price string, revenue string, file_name string, line_no bigint, received_at timestamp"
 )
 
+PRODUCT_SHARES = 8
+
 
 def read_sale_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Sale-line files of ``landing`` as a stream, oldest files first."""
@@ -33,9 +35,16 @@ def read_sale_stream(spark: SparkSession, landing: str, files_per_trigger: int |
 
 
 def streaming_fact_rows(lines: DataFrame, star: Star) -> DataFrame:
-    """Typed, kept and keyed fact rows of a stream of raw sale lines."""
-    typed = typed_sale_lines(lines, star.labels)
-    return fact_lines(typed, star.stores, star.products)
+    """Typed, kept and keyed fact rows of a stream of raw sale lines.
+
+    A best-seller can have a tenth of all lines, and a stream does not split
+    large groups by itself. So every product is joined in ``PRODUCT_SHARES``
+    shares, each with its part of the product's lines.
+    """
+    share = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(PRODUCT_SHARES)).cast("int")
+    typed = typed_sale_lines(lines, star.labels).withColumn("share", share)
+    products = star.products.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SHARES - 1))))
+    return fact_lines(typed, star.stores, products.hint("merge"), with_product=("share",)).drop("share")
 
 
 def start_sales_to_fact(
