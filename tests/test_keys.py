@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sharelens.operators.keys import sequence_key
+from sharelens.operators.keys import group_sequence_key, sequence_key
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -69,3 +69,12 @@ def test_running_total_matches_window(spark, bounded):
     got = keys.running_total(df, [F.col("share"), F.col("pid")], "lines", "run", bounded=bounded, partitions=6)
     want = df.withColumn("run", F.sum("lines").over(Window.orderBy("share", "pid").rowsBetween(Window.unboundedPreceding, 0)))
     assert {(r.pid, r.run) for r in got.collect()} == {(r.pid, r.run) for r in want.collect()}
+
+
+def test_rows_of_written_tables_are_numbered_without_a_copy(spark, tmp_path):
+    spark.range(3000).selectExpr("id % 7 as day", "cast(id % 11 as string) as store", "id").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    keyed = group_sequence_key(rows, [F.col("day"), F.col("store")], [F.col("id")], "key", written=True)
+    expected = sorted(((r.day, r.store, r.id) for r in rows.collect()))
+    assert [(r.key, r.day, r.store, r.id) for r in keyed.orderBy("key").collect()] == [(i, *r) for i, r in enumerate(expected, 1)]
+    assert "ExistingRDD" not in keyed._jdf.queryExecution().executedPlan().toString()
