@@ -1,9 +1,12 @@
 """Gap-free ordered keys: 1..N, in order, whatever the partitioning, with hot keys."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from sharelens.operators.keys import group_sequence_key, sequence_key
+from sharelens.plans.star import fact_sales, with_store_range
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -78,3 +81,18 @@ def test_rows_of_written_tables_are_numbered_without_a_copy(spark, tmp_path):
     expected = sorted(((r.day, r.store, r.id) for r in rows.collect()))
     assert [(r.key, r.day, r.store, r.id) for r in keyed.orderBy("key").collect()] == [(i, *r) for i, r in enumerate(expected, 1)]
     assert "ExistingRDD" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sales_are_counted_by_ranges_of_stores(spark):
+    stores = with_store_range(spark.range(1000).selectExpr("concat('F', id) AS store_id")).orderBy("store_id").collect()
+    ranges = [r.store_range for r in stores]
+    assert ranges == sorted(ranges) and 60 <= len(set(ranges)) <= 65
+
+    columns = "store_key long, territory_key long, product_key long, sale_date date, product_id string, store_id string, company string"
+    rows = [(i, 1, i, date(2024, 1, 1 + i % 3) if i % 4 else None, f"P{i % 5}", f"F{i * 7 % 90}", "Own") for i in range(400)]
+    fact = spark.createDataFrame(rows, columns)
+    for amount in ("quantity", "unit_price", "revenue", "line_amount"):
+        fact = fact.withColumn(amount, F.lit(1).cast("decimal(23,9)"))
+    ranged = fact.join(with_store_range(fact.select("store_id").distinct()), "store_id")
+    keys = [{(r.sale_key, r.store_key) for r in fact_sales(f).collect()} for f in (fact, ranged)]
+    assert keys[0] == keys[1] and {k for k, _ in keys[0]} == set(range(1, 401))

@@ -16,3 +16,7 @@ def test_tables_from_sums_equal_those_from_fact_rows(spark):
     for table in (gold.market_split, gold.leading_product, gold.top_products_by_share, gold.market_summary, gold.monthly_share, gold.product_share):
         assert table(sums).dtypes == table(fact).dtypes
         assert sorted(map(str, table(sums).collect())) == sorted(map(str, table(fact).collect())), table.__name__
+    products = gold.summed_products(sums)
+    for table in (gold.market_split, gold.leading_product, gold.top_products_by_share, gold.market_summary, gold.product_share):
+        assert table(products).dtypes == table(fact).dtypes
+        assert sorted(map(str, table(products).collect())) == sorted(map(str, table(fact).collect())), table.__name__
